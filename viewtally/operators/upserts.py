@@ -58,6 +58,6 @@ def latest_per_key(log: DataFrame, keys: Sequence[str], order: str, value: str)
 
 def sum_per_key_once(log: DataFrame, batch: str, key: str, value: str) -> DataFrame:
     """Per ``key``, the sum of ``value`` over distinct (batch, key) rows: replayed copies of a
-    batch count once."""
-    once = log.dropDuplicates([batch, key])
+    batch count once. Copies are identical rows, so a hash distinct removes them."""
+    once = log.select(batch, key, value).distinct()
     return once.groupBy(key).agg(F.sum(value).alias(value))

@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from viewtally.functions.timefmt import board_key, floor_period, period_length_us, window_key
 from viewtally.operators import counts, decode, ranking
 from viewtally.plans import counting
+from viewtally.plans.counting import (
+    DAILY_COUNTS_FROM_HOURLY_SQL, DAILY_VIEW_COUNTS_SQL, HOURLY_VIEW_COUNTS_SQL,
+    MINUTE_VIEW_COUNTS_SQL, SLIDING_HOUR_VIEW_COUNTS_SQL, TOTAL_VIEW_COUNTS_SQL,
+    WEEKLY_VIEW_COUNTS_SQL,
+)
+from viewtally.plans.views import RECORD_CTES
 from viewtally.sources.tables import read_table
 
 K = 3
@@ -166,3 +172,101 @@ def busiest_hour_per_video(spark: SparkSession, tables_dir: str) -> DataFrame:
         [-F.col("view_count"), F.col("start_time"), F.col("end_time")],
         ["start_time", "end_time", "view_count"],
     ).select("video_id", "start_time", "end_time", "view_count")
+
+
+# DuckDB statements of the same results, over the tables registered as views. ---------------
+
+def _sql_ties(counts_sql: str) -> str:
+    return f"""{counts_sql}
+QUALIFY rank() OVER (PARTITION BY start_time, end_time ORDER BY view_count DESC) <= {K}"""
+
+
+def _sql_by_window(counts_sql: str) -> str:
+    return f"""WITH c AS ({counts_sql})
+SELECT start_time, end_time,
+       row_number() OVER (PARTITION BY start_time, end_time
+                          ORDER BY view_count DESC, video_id ASC)::INTEGER AS position,
+       video_id, view_count
+FROM c QUALIFY position <= {K}"""
+
+
+def _sql_top_periods(rows_sql: str) -> str:
+    return f"""{rows_sql}
+SELECT period, row_number() OVER (PARTITION BY period ORDER BY view_count DESC, video_id)::INTEGER
+         AS position, video_id, view_count
+FROM (SELECT period, video_id, count(*) AS view_count FROM tagged GROUP BY ALL)
+QUALIFY position <= {K}"""
+
+
+HOURLY_TOP3_WITH_TIES_SQL = _sql_ties(
+    "SELECT video_id, start_time, end_time, view_count FROM hourly_views")
+
+TOP_VIDEOS_PER_HOUR_SQL = _sql_ties(
+    f"SELECT video_id, start_time, end_time, view_count FROM ({HOURLY_VIEW_COUNTS_SQL})")
+
+DAILY_TOP3_FROM_HOURLY_SQL = _sql_ties(
+    f"SELECT video_id, start_time, end_time, view_count FROM ({DAILY_COUNTS_FROM_HOURLY_SQL}) "
+    "WHERE video_id IS NOT NULL")
+
+IN_MEMORY_TOP3_PER_WINDOW_SQL = f"""
+WITH keyed AS (
+  SELECT strftime(start_time AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') || '-' ||
+         strftime(end_time AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') AS window_key,
+         video_id, sum(view_count)::BIGINT AS view_count
+  FROM hourly_views WHERE video_id IS NOT NULL GROUP BY ALL
+)
+SELECT window_key, row_number() OVER (PARTITION BY window_key
+                                      ORDER BY view_count DESC, video_id)::INTEGER AS position,
+       video_id, view_count
+FROM keyed QUALIFY position <= {K}"""
+
+GET_TOP_K_MINUTE_SQL = _sql_by_window(MINUTE_VIEW_COUNTS_SQL)
+GET_TOP_K_HOUR_SQL = _sql_by_window(HOURLY_VIEW_COUNTS_SQL)
+GET_TOP_K_DAY_SQL = _sql_by_window(DAILY_VIEW_COUNTS_SQL)
+GET_TOP_K_WEEK_SQL = _sql_by_window(WEEKLY_VIEW_COUNTS_SQL)
+GET_TOP_K_SLIDING_HOUR_SQL = _sql_by_window(SLIDING_HOUR_VIEW_COUNTS_SQL)
+
+GET_TOP_K_ALL_TIME_SQL = f"""WITH t AS ({TOTAL_VIEW_COUNTS_SQL})
+SELECT row_number() OVER (ORDER BY views_count DESC, video_id)::INTEGER AS position,
+       video_id, views_count
+FROM t QUALIFY position <= {K}"""
+
+_AS_OF_SQL = "TIMESTAMPTZ '2025-10-20 12:34:56+00'"
+_MINUTE_OF_AS_OF = "TIMESTAMPTZ '2025-10-20 12:34:00+00'"
+
+GET_TOP_K_AS_OF_SQL = _sql_top_periods(f"""WITH {RECORD_CTES},
+tagged AS (
+  SELECT 'minute' AS period, video_id FROM counted
+   WHERE event_time >= {_MINUTE_OF_AS_OF} AND event_time <= {_AS_OF_SQL}
+  UNION ALL SELECT 'hour', video_id FROM counted
+   WHERE event_time >= TIMESTAMPTZ '2025-10-20 12:00:00+00' AND event_time <= {_AS_OF_SQL}
+  UNION ALL SELECT 'day', video_id FROM counted
+   WHERE event_time >= TIMESTAMPTZ '2025-10-20 00:00:00+00' AND event_time <= {_AS_OF_SQL}
+  UNION ALL SELECT 'all_time', video_id FROM counted
+)""")
+
+GET_TOP_K_TRAILING_AS_OF_SQL = _sql_top_periods(f"""WITH {RECORD_CTES},
+tagged AS (
+  SELECT 'minute' AS period, video_id FROM counted
+   WHERE event_time >= TIMESTAMPTZ '2025-10-20 12:33:00+00' AND event_time < {_MINUTE_OF_AS_OF}
+  UNION ALL SELECT 'hour', video_id FROM counted
+   WHERE event_time >= TIMESTAMPTZ '2025-10-20 11:34:00+00' AND event_time < {_MINUTE_OF_AS_OF}
+  UNION ALL SELECT 'day', video_id FROM counted
+   WHERE event_time >= TIMESTAMPTZ '2025-10-19 12:34:00+00' AND event_time < {_MINUTE_OF_AS_OF}
+)""")
+
+MOST_VIEWED_VIDEOS_SQL = """
+SELECT row_number() OVER (ORDER BY views_count DESC, video_id)::INTEGER AS position,
+       video_id, views_count
+FROM videos WHERE views_count IS NOT NULL QUALIFY position <= 10"""
+
+LEAST_VIEWED_VIDEOS_SQL = """
+SELECT row_number() OVER (ORDER BY views_count ASC, video_id)::INTEGER AS position,
+       video_id, views_count
+FROM videos WHERE views_count IS NOT NULL QUALIFY position <= 10"""
+
+BUSIEST_HOUR_PER_VIDEO_SQL = """
+SELECT video_id, start_time, end_time, view_count FROM hourly_views
+WHERE video_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY video_id
+                           ORDER BY view_count DESC, start_time, end_time) = 1"""

@@ -43,3 +43,80 @@ def late_records_per_partition(spark: SparkSession, tables_dir: str) -> DataFram
 def self_view_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Self-views the filter drops, per owner: how many and of how many videos."""
     return filters.self_view_report(decode.decode_view_records(records(spark, tables_dir)))
+
+
+# DuckDB statements of the same results, over the tables registered as views. ---------------
+
+# The decode rules in SQL: one row per distinct message with its first failing rule, then the
+# decoded views and the counted (non-self) views.
+RECORD_CTES = r"""
+messages AS (
+  SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value
+  FROM view_records GROUP BY topic, "partition", "offset"
+),
+payloads AS (
+  SELECT *, try(decode(value)) AS t,
+         regexp_replace(try(decode(value)), '"(?:[^"\\]|\\.)*"', '""', 'g') AS shape
+  FROM messages
+),
+classified AS (
+  SELECT *,
+    CASE
+      WHEN t IS NULL OR NOT json_valid(t)
+           OR regexp_matches(shape, 'NaN|Infinity|,[ \t\n\r]*[]}]') THEN 'not_json'
+      WHEN json_type(t) <> 'OBJECT' THEN 'not_object'
+      WHEN len(json_keys(t)) <> len(list_distinct(json_keys(t))) THEN 'duplicate_key'
+      WHEN coalesce(json_type(t, '$.user_id'), 'NULL') NOT IN ('NULL', 'VARCHAR')
+        OR coalesce(json_type(t, '$.video_id'), 'NULL') NOT IN ('NULL', 'VARCHAR')
+        OR coalesce(json_type(t, '$.owner_id'), 'NULL') NOT IN ('NULL', 'VARCHAR') THEN 'bad_type'
+      WHEN coalesce(json_type(t, '$.timestamp'), 'NULL') <> 'NULL'
+        AND NOT coalesce(json_type(t, '$.timestamp') = 'VARCHAR'
+          AND regexp_full_match(json_extract_string(t, '$.timestamp'),
+            '[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})')
+          AND try_cast(upper(json_extract_string(t, '$.timestamp')) AS TIMESTAMPTZ) IS NOT NULL,
+          false) THEN 'bad_timestamp'
+    END AS reason
+  FROM payloads
+),
+decoded AS (
+  SELECT "partition", "offset", key, value,
+         coalesce(json_extract_string(t, '$.user_id'), '') AS user_id,
+         coalesce(json_extract_string(t, '$.video_id'), '') AS video_id,
+         coalesce(json_extract_string(t, '$.owner_id'), '') AS owner_id,
+         try_cast(upper(json_extract_string(t, '$.timestamp')) AS TIMESTAMPTZ) AS event_time
+  FROM classified WHERE reason IS NULL
+),
+counted AS (SELECT * FROM decoded WHERE user_id <> owner_id)
+"""
+
+DECODED_VIEWS_SQL = f"""WITH {RECORD_CTES}
+SELECT "partition", "offset", user_id, video_id, owner_id, event_time FROM decoded"""
+
+COUNTED_VIEWS_SQL = f"""WITH {RECORD_CTES}
+SELECT "partition", "offset", user_id, video_id, owner_id, event_time FROM counted"""
+
+UNDECODABLE_RECORDS_SQL = f"""WITH {RECORD_CTES}
+SELECT "partition", "offset", key, value, reason FROM classified WHERE reason IS NOT NULL"""
+
+DUPLICATE_PAYLOADS_SQL = """
+WITH per_message AS (
+  SELECT key, value, topic, "partition", "offset", count(*) AS n
+  FROM view_records GROUP BY key, value, topic, "partition", "offset"
+)
+SELECT key, value, count(*) AS messages, sum(n)::BIGINT AS copies
+FROM per_message GROUP BY key, value HAVING sum(n) > 1"""
+
+LATE_VIEWS_SQL = f"""WITH {RECORD_CTES},
+scanned AS (
+  SELECT "partition", "offset", video_id, event_time,
+         max(event_time) OVER (PARTITION BY "partition" ORDER BY "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead
+  FROM decoded WHERE event_time IS NOT NULL
+)
+SELECT "partition", "offset", video_id, event_time,
+       epoch_us(ahead) - epoch_us(event_time) AS lag_us
+FROM scanned WHERE epoch_us(ahead) - epoch_us(event_time) > 3600000000"""
+
+SELF_VIEW_REPORT_SQL = f"""WITH {RECORD_CTES}
+SELECT owner_id, count(*) AS self_views, count(DISTINCT video_id) AS videos
+FROM decoded WHERE user_id = owner_id GROUP BY owner_id"""
