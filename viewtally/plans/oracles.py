@@ -8,7 +8,7 @@ check laws and brute-force versions instead.
 
 from __future__ import annotations
 
-from viewtally.plans import counting, maintenance, ranking, views
+from viewtally.plans import counting, maintenance, ranking, streams, views
 
 
 def oracle_statements() -> dict[str, str]:
@@ -53,4 +53,11 @@ def oracle_statements() -> dict[str, str]:
         "backfill_hourly_views": maintenance.BACKFILL_HOURLY_VIEWS_SQL,
         "build_leaderboards": maintenance.BUILD_LEADERBOARDS_SQL,
         "leaderboard_refresh": maintenance.LEADERBOARD_REFRESH_SQL,
+        "self_view_filter_stream": streams.SELF_VIEW_FILTER_STREAM_SQL,
+        "land_decoded_views": streams.LAND_DECODED_VIEWS_SQL,
+        "all_time_view_counter_stream": streams.ALL_TIME_VIEW_COUNTER_STREAM_SQL,
+        "hourly_view_aggregation_stream": streams.HOURLY_VIEW_AGGREGATION_STREAM_SQL,
+        "stream_daily_view_counts": streams.STREAM_DAILY_VIEW_COUNTS_SQL,
+        "stream_top_k_live": streams.STREAM_TOP_K_LIVE_SQL,
+        "stream_top_k_all_time": streams.STREAM_TOP_K_ALL_TIME_SQL,
     }
