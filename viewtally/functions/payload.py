@@ -81,13 +81,22 @@ def value_shape(text: Column) -> Column:
     return F.regexp_replace(blanked, f"^{_JSON_SPACE}+|{_JSON_SPACE}+$", "")
 
 
-def _ends_after_first_value(shape: Column) -> Column:
-    """True when nothing but white space follows the first JSON value (given its shape).
+_WHITE = " \t\n\r"
 
-    A flat object, the usual case, is checked without scanning; otherwise the bracket depth must
-    first return to zero at the last bracket and the text must end there. A scalar must be the
-    whole text.
+
+def _ends_after_first_value(text: Column) -> Column:
+    """True when nothing but white space follows the first JSON value in ``text``.
+
+    The usual message, a flat object with no brackets inside its strings, is settled by
+    searching for brackets. Otherwise string literals are blanked (``value_shape``) so brackets
+    inside strings do not count: the bracket depth must first return to zero at the last
+    bracket and the text must end there; a scalar must be the whole text.
     """
+    t = F.trim(text, F.lit(_WHITE))
+    flat_object = (t.startswith("{") & t.endswith("}") & (F.instr(t, "[") == 0)
+                   & (F.instr(t, "]") == 0) & (F.locate("{", t, 2) == 0)
+                   & (F.instr(t, "}") == F.length(t)))
+    shape = value_shape(text)
     brackets = F.regexp_replace(shape, r"[^\[\]{}]", "")
 
     def step(acc, ch):
@@ -101,31 +110,41 @@ def _ends_after_first_value(shape: Column) -> Column:
         step,
         lambda acc: ~acc["extra"],
     )
-    return (F.when(brackets == "{}", shape.endswith("}"))
+    return (F.when(flat_object, F.lit(True))
             .when(shape.rlike(r"^[\[{]"), shape.rlike(r"[\]}]$") & single)
             .otherwise(shape.rlike(_SCALAR)))
 
 
-def payload_reason(text: Column, parsed: Column, shape: Column | None = None) -> Column:
+def payload_facts(text: Column, parsed: Column, whole_value: bool) -> dict[str, Column]:
+    """Facts the rules test more than once, to be computed once per row.
+
+    ``_ts_kind`` and ``_ts``: the JSON type of the timestamp and the instant it names (null if
+    none); ``_whole``: whether the text ends after its first JSON value (always true when
+    ``whole_value`` is off, as for request bodies).
+    """
+    return {
+        "_ts_kind": _json_type(parsed["timestamp"]),
+        "_ts": rfc3339_to_timestamp(F.try_variant_get(parsed["timestamp"], "$", "string")),
+        "_whole": _ends_after_first_value(text) if whole_value else F.lit(True),
+    }
+
+
+def payload_reason(text: Column, parsed: Column, whole: Column, ts_kind: Column,
+                   ts_value: Column) -> Column:
     """The first rule that JSON payload ``text`` breaks, or null when it is accepted.
 
-    ``parsed`` is ``parse_payload(text)``. With ``shape`` (``value_shape(text)``) the text must
-    hold exactly one JSON value, as a stream message must; without it text after the first
-    complete value is ignored, as for request bodies. Rules run cheapest first and each only
-    for rows that passed the ones before.
+    ``parsed`` is ``parse_payload(text)``; ``whole``, ``ts_kind`` and ``ts_value`` are its
+    ``payload_facts``. Rules run cheapest first and each only for rows that passed the ones
+    before; empty or blank text fails as not beginning with a JSON value.
     """
-    trimmed_empty = F.regexp_replace(text, f"^{_JSON_SPACE}+|{_JSON_SPACE}+$", "") == ""
     starts_object = text.rlike(f"^{_JSON_SPACE}*\\{{")
     # Not an object: valid when it begins with a complete array (parsed) or scalar (matched).
     leading_value = (F.when(text.rlike(f"^{_JSON_SPACE}*\\["), F.try_parse_json(text).isNotNull())
                      .otherwise(text.rlike(_LEADING_SCALAR)))
-    whole = F.lit(True) if shape is None else _ends_after_first_value(shape)
     keys = F.json_object_keys(text)
-    ts_kind = _json_type(parsed["timestamp"])
-    ts_value = rfc3339_to_timestamp(F.try_variant_get(parsed["timestamp"], "$", "string"))
 
     return (
-        F.when(text.isNull() | ~F.is_valid_utf8(text) | trimmed_empty, F.lit(NOT_JSON))
+        F.when(text.isNull() | ~F.is_valid_utf8(text), F.lit(NOT_JSON))
         .when(~starts_object,
               F.when(leading_value & whole, F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON)))
         .when(parsed.isNull() | parsed["_corrupt_record"].isNotNull(), F.lit(NOT_JSON))
@@ -137,7 +156,7 @@ def payload_reason(text: Column, parsed: Column, shape: Column | None = None) ->
     )
 
 
-def payload_fields(parsed: Column, reason: Column) -> dict[str, Column]:
+def payload_fields(parsed: Column, reason: Column, ts_value: Column) -> dict[str, Column]:
     """Decoded ids and UTC ``event_time`` of an accepted payload; all null when rejected.
 
     Absent or null ids become the empty string; an absent or null timestamp gives a null time.
@@ -146,6 +165,5 @@ def payload_fields(parsed: Column, reason: Column) -> dict[str, Column]:
     for name in ID_FIELDS:
         out[name] = F.when(reason.isNull(), F.coalesce(
             F.try_variant_get(parsed[name], "$", "string"), F.lit("")))
-    out["event_time"] = F.when(
-        reason.isNull(), rfc3339_to_timestamp(F.try_variant_get(parsed["timestamp"], "$", "string")))
+    out["event_time"] = F.when(reason.isNull(), ts_value)
     return out
