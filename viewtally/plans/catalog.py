@@ -11,6 +11,7 @@ REPORTS = {
     "duplicate_message_report": views.duplicate_message_report,
     "late_records_per_partition": views.late_records_per_partition,
     "self_view_report": views.self_view_report,
+    "top_viewers": views.top_viewers,
     "hourly_view_counts": counting.hourly_view_counts,
     "total_view_counts": counting.total_view_counts,
     "minute_view_counts": counting.minute_view_counts,

@@ -20,6 +20,7 @@ def oracle_statements() -> dict[str, str]:
         "duplicate_message_report": views.DUPLICATE_PAYLOADS_SQL,
         "late_records_per_partition": views.LATE_VIEWS_SQL,
         "self_view_report": views.SELF_VIEW_REPORT_SQL,
+        "top_viewers": views.TOP_VIEWERS_SQL,
         "hourly_view_counts": counting.HOURLY_VIEW_COUNTS_SQL,
         "minute_view_counts": counting.MINUTE_VIEW_COUNTS_SQL,
         "daily_view_counts": counting.DAILY_VIEW_COUNTS_SQL,

@@ -6,8 +6,9 @@ Each function takes a session and a folder of tables and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewtally.operators import audit, decode, filters
+from viewtally.operators import audit, decode, filters, ranking
 from viewtally.sources.tables import read_table
 
 
@@ -45,6 +46,19 @@ def self_view_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filters.self_view_report(decode.decode_view_records(records(spark, tables_dir)))
 
 
+def top_viewers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` viewers with the most counted views, with how many videos they watched.
+
+    A single viewer with a large share of all views (a bot, a looping player) inflates counts;
+    this shows who they are. Ordered by views descending, then user id.
+    """
+    views = decode.counted_views(records(spark, tables_dir), columns=("user_id", "video_id"))
+    per_viewer = views.groupBy("user_id").agg(F.count(F.lit(1)).alias("views"),
+                                              F.countDistinct("video_id").alias("videos"))
+    ranked = ranking.top_k(per_viewer, n, [F.col("views").desc(), F.col("user_id").asc()])
+    return ranked.select("position", "user_id", "views", "videos")
+
+
 # DuckDB statements of the same results, over the tables registered as views. ---------------
 
 # The decode rules in SQL: one row per distinct message with its first failing rule, then the
@@ -120,3 +134,8 @@ FROM scanned WHERE epoch_us(ahead) - epoch_us(event_time) > 3600000000"""
 SELF_VIEW_REPORT_SQL = f"""WITH {RECORD_CTES}
 SELECT owner_id, count(*) AS self_views, count(DISTINCT video_id) AS videos
 FROM decoded WHERE user_id = owner_id GROUP BY owner_id"""
+
+TOP_VIEWERS_SQL = f"""WITH {RECORD_CTES}
+SELECT row_number() OVER (ORDER BY count(*) DESC, user_id)::INTEGER AS position, user_id,
+       count(*) AS views, count(DISTINCT video_id) AS videos
+FROM counted GROUP BY user_id QUALIFY position <= 10"""
