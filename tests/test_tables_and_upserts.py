@@ -120,3 +120,24 @@ def test_totals_rebuild_is_independent_of_input_split(spark, small_tables, n):
     views = totals.agg({"views_count": "sum"}).first()[0]
     assert views == maintenance.replace_totals(_fresh(spark), records.coalesce(1)) \
         .agg({"views_count": "sum"}).first()[0]
+
+
+def test_merge_rewrites_only_touched_dates(spark):
+    from viewtally.sources.hourly_table import merge_dated
+
+    schema = "start_time timestamp, end_time timestamp, video_id string, view_count long"
+    day1 = (T(2025, 10, 6, 5), T(2025, 10, 6, 6))
+    day2 = (T(2025, 10, 7, 5), T(2025, 10, 7, 6))
+    table = _fresh(spark)
+    base = spark.createDataFrame([(*day1, "a", 1), (*day2, "b", 2)], schema)
+    merge_dated(table, base, lambda old: old.unionByName(base))
+    before = table.partitions()
+    assert sorted(before) == ["2025-10-06", "2025-10-07"]
+    change = spark.createDataFrame([(*day2, "b", 5)], schema)
+    merged = merge_dated(table, change,
+                         lambda old: upserts.upsert_replace(old, change, ["start_time", "end_time",
+                                                                          "video_id"]))
+    after = table.partitions()
+    assert after["2025-10-06"] == before["2025-10-06"]
+    assert after["2025-10-07"] != before["2025-10-07"]
+    assert sorted(merged.collect(), key=str) == sorted([(*day1, "a", 1), (*day2, "b", 5)], key=str)

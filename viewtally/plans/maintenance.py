@@ -19,6 +19,7 @@ from viewtally.plans.counting import (
 from viewtally.plans.ranking import boards_from_hourly
 from viewtally.schemas import HOURLY_KEY, HOURLY_VIEWS, VIDEOS, WINDOW
 from viewtally.session import run_dir
+from viewtally.sources.hourly_table import HOURLY_COLUMNS, merge_dated
 from viewtally.sources.tables import ReplaceableTable, read_table, table_path
 
 LEDGER = "batch_id long"
@@ -75,6 +76,12 @@ def upsert_count_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Hourly counts -----------------------------------------------------------------------------
 
+def merge_hourly(table: ReplaceableTable, changes: DataFrame, rebuild,
+                 ledger: DataFrame | None = None) -> DataFrame:
+    """Merge ``changes`` into an hourly table, rewriting only the UTC dates they touch."""
+    return merge_dated(table, changes, rebuild, ledger=ledger)
+
+
 def apply_hourly_batches(table: ReplaceableTable, batches: DataFrame) -> DataFrame:
     """Merge logged micro-batch outputs of the hourly aggregation, replacing counts.
 
@@ -85,10 +92,9 @@ def apply_hourly_batches(table: ReplaceableTable, batches: DataFrame) -> DataFra
     applied = table.ledger(LEDGER)
     fresh = batches.join(applied, "batch_id", "left_anti").distinct()
     latest = upserts.latest_per_key(fresh, HOURLY_KEY, "batch_id", "view_count")
-    merged = upserts.upsert_replace(table.read(HOURLY_VIEWS), latest, HOURLY_KEY)
     ledger = applied.unionByName(fresh.select("batch_id").distinct())
-    table.replace(merged, ledger=ledger)
-    return table.read()
+    return merge_hourly(table, latest, lambda old: upserts.upsert_replace(old, latest, HOURLY_KEY),
+                        ledger)
 
 
 def upsert_hourly_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,10 +146,13 @@ def export_hourly_views_by_date(spark: SparkSession, tables_dir: str) -> DataFra
 def backfill_windows(table: ReplaceableTable, recomputed: DataFrame) -> DataFrame:
     """Replace every stored row of each window ``recomputed`` holds; keep other windows."""
     windows = recomputed.select(*WINDOW).distinct()
-    stored = table.read(HOURLY_VIEWS)
-    kept = stored.join(windows, [stored[c].eqNullSafe(windows[c]) for c in WINDOW], "left_anti")
-    table.replace(kept.unionByName(recomputed.select(*stored.columns)))
-    return table.read()
+
+    def rebuild(stored: DataFrame) -> DataFrame:
+        kept = stored.join(windows, [stored[c].eqNullSafe(windows[c]) for c in WINDOW],
+                           "left_anti")
+        return kept.unionByName(recomputed.select(*HOURLY_COLUMNS))
+
+    return merge_hourly(table, recomputed, rebuild)
 
 
 def backfill_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:

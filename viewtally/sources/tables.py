@@ -112,18 +112,38 @@ class ReplaceableTable:
         return None if latest is None else latest[1]["location"]
 
     def read(self, schema: str | None = None) -> DataFrame:
-        """The live contents; an empty frame of ``schema`` if nothing was committed yet."""
+        """The live contents; an empty frame of ``schema`` if nothing was committed yet.
+
+        A partitioned version lists one folder per partition value; only those are read.
+        """
         latest = self._latest()
         if latest is None:
             if schema is None:
                 raise FileNotFoundError(f"no table committed at {self.root}")
             return self.spark.createDataFrame([], schema)
         entry = latest[1]
+        if "parts" in entry:
+            return self._read_parts(entry, schema)
         reader = self.spark.read
         if entry.get("partitioned"):
             reader = reader.option("basePath", entry["location"])
         return reader.format(entry.get("format", "parquet")).load(entry["location"])
 
+    def _read_parts(self, entry: dict, schema: str | None) -> DataFrame:
+        paths = list(entry["parts"].values())
+        if not paths:
+            return self.spark.createDataFrame([], entry.get("schema") or schema)
+        data = (self.spark.read.option("basePath", f"{self.root}/parts")
+                .parquet(*paths))
+        return data.drop("v")
+
+    def partitions(self) -> dict[str, str] | None:
+        """Partition value to folder for a partitioned version; None otherwise."""
+        latest = self._latest()
+        if latest is None or "parts" not in latest[1]:
+            return None
+        return dict(latest[1]["parts"])
+
     def _commit(self, entry: dict, expected: int | None) -> int:
         number = 0 if expected is None else expected + 1
         if not self._files.create_text(json.dumps(entry), self.COMMITS, f"{number:020d}.json"):
@@ -165,3 +185,72 @@ class ReplaceableTable:
             entry["ledger"] = f"{self.root}/l-{tag}"
             ledger.write.mode("errorifexists").parquet(entry["ledger"])
         return self._commit(entry, None if latest is None else latest[0])
+
+    def _write_parts(self, df: DataFrame, column: str) -> dict[str, str]:
+        """Write ``df`` under a new ``parts/v=<version>`` folder, one sub-folder per value."""
+        tag = uuid.uuid4().hex
+        base = f"{self.root}/parts/v={tag}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(base)
+        return {name.split("=", 1)[1]: f"{base}/{name}"
+                for name in self._files.list_names("parts", f"v={tag}")
+                if name.startswith(f"{column}=")}
+
+    def _commit_parts(self, parts: dict[str, str], column: str, df: DataFrame,
+                      meta: dict | None, ledger: DataFrame | None, latest) -> int:
+        entry = {"parts": parts, "column": column, "format": "parquet", "meta": meta or {},
+                 "schema": df.schema.simpleString()}
+        if ledger is not None:
+            entry["ledger"] = f"{self.root}/l-{uuid.uuid4().hex}"
+            ledger.write.mode("errorifexists").parquet(entry["ledger"])
+        return self._commit(entry, None if latest is None else latest[0])
+
+    def replace_partitions(self, df: DataFrame, column: str, touched: list[str],
+                           meta: dict | None = None, ledger: DataFrame | None = None) -> int:
+        """Replace the partitions ``touched`` (values of ``column``) with ``df``; keep the rest.
+
+        ``df`` holds the complete new contents of the touched partitions and nothing else. The
+        rows are written under ``parts/v=<version>/<column>=<value>`` and the commit names the
+        folder of every live partition, so a merge costs the partitions it touches, not the
+        table. The live version must already be partitioned on ``column`` (see
+        ``replace_partitioned``).
+        """
+        latest = self._latest()
+        current = self.partitions()
+        if current is None and latest is not None:
+            raise ValueError("the live version is not partitioned; use replace_partitioned")
+        parts = {k: v for k, v in (current or {}).items() if k not in set(touched)}
+        parts.update(self._write_parts(df, column))
+        return self._commit_parts(parts, column, df, meta, ledger, latest)
+
+    def replace_partitioned(self, df: DataFrame, column: str, meta: dict | None = None,
+                            ledger: DataFrame | None = None) -> int:
+        """Replace the whole table with ``df``, stored as one folder per ``column`` value."""
+        latest = self._latest()
+        return self._commit_parts(self._write_parts(df, column), column, df, meta, ledger, latest)
+
+
+def rewrite_touched(table: ReplaceableTable, changes: DataFrame, column: str, value,
+                    rebuild, columns: tuple[str, ...], schema: str,
+                    ledger: DataFrame | None = None) -> DataFrame:
+    """Merge ``changes`` into ``table``, rewriting only the partitions they touch.
+
+    ``value`` is the column expression that names a row's partition (for example the UTC date of
+    its window). ``rebuild(existing)`` receives the current rows (``columns``) of the touched
+    partitions and returns their complete new rows. The touched values are collected to the
+    driver; there is one per partition, so they stay few however large the table grows. A table
+    that is not yet partitioned is converted in the same commit, and ``ledger`` is committed
+    with the data. Returns the live table after the commit.
+    """
+    touched = sorted({str(r[0]) for r in changes.select(value.alias("_p")).distinct().collect()})
+    parts = table.partitions()
+    if parts is None:
+        existing = table.read(schema).select(*columns)
+        table.replace_partitioned(rebuild(existing).withColumn(column, value), column,
+                                  ledger=ledger)
+    else:
+        paths = [parts[t] for t in touched if t in parts]
+        existing = (table.spark.read.option("basePath", f"{table.root}/parts").parquet(*paths)
+                    .select(*columns) if paths else table.spark.createDataFrame([], schema))
+        table.replace_partitions(rebuild(existing).withColumn(column, value), column, touched,
+                                 ledger=ledger)
+    return table.read(schema)
