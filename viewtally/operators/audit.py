@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtally.sources.tables import stage
+
 # Messages per block when scanning a partition's log in offset order.
 OFFSET_BLOCK = 1 << 20
 
@@ -33,9 +35,11 @@ def running_max_before(views: DataFrame, group: str, order: str, value: str,
     A plain window over ``group`` would put a whole log partition in one task. Instead the scan
     runs in two levels: rows are cut into blocks of ``block`` consecutive orders, each block's
     max is taken by aggregation, a window over the (few) block maxima gives the max of all earlier
-    blocks, and a window inside each block adds the earlier rows of that block.
+    blocks, and a window inside each block adds the earlier rows of that block. The blocked rows
+    are written once, since both levels read them.
     """
-    blocked = views.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
+    blocked = stage(views.withColumn("_block", F.floor(F.col(order) / F.lit(block))),
+                    "running_max")
     block_max = blocked.groupBy(group, "_block").agg(F.max(value).alias("_bmax"))
     earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prior = block_max.select(group, "_block", F.max("_bmax").over(earlier).alias("_prior"))

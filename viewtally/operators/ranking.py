@@ -84,9 +84,9 @@ def first_per_key(df: DataFrame, key: str, ascending: Sequence[Column],
                   columns: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row whose ``ascending`` sort values are smallest.
 
-    Runs as a hash aggregate of ``min(struct(...))``, so partial minima are taken before the
-    shuffle and a key with many rows costs one partial row per task. Sort descending on a
-    number by passing its negation.
+    Runs as an aggregate of ``min(struct(...))`` (sort-based, as struct buffers are), with partial
+    minima taken before the shuffle, so a key with many rows costs one partial row per task.
+    Sort descending on a number by passing its negation.
     """
     best = F.min(F.struct(*[c.alias(f"_s{i}") for i, c in enumerate(ascending)],
                           *[F.col(c) for c in columns])).alias("_best")

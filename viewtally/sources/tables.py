@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtally.session import run_dir
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of ``<name>.parquet`` tables."""
@@ -26,6 +28,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a new folder in the session's shared folder and read it back.
+
+    Used where a plan needs the same intermediate twice: the work before it runs once, and the
+    written table also cuts the lineage, so a lost executor does not redo it.
+    """
+    location = f"{run_dir(df.sparkSession, job)}/data"
+    df.write.parquet(location)
+    return df.sparkSession.read.parquet(location)
+
+
 class _Files:
     """Thin access to the Hadoop file system that holds a path."""
 
