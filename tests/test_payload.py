@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from payload_reference import classify
+from payload_rules import classify
 from viewtally.operators import decode
 
 RECORD_ENVELOPE = "key binary, value binary, topic string, partition int, offset long"
@@ -74,7 +74,7 @@ def test_timestamp_offset_and_nanoseconds(spark):
 
 
 @pytest.mark.parametrize("table", ["view_records", "view_requests"])
-def test_whole_odd_table_matches_reference_rules(spark, odd_tables, table):
+def test_whole_odd_table_matches_plain_python_rules(spark, odd_tables, table):
     df = spark.read.parquet(f"{odd_tables}/{table}.parquet")
     if table == "view_records":
         rows = decode.classify_records(df, keep=("value",)).collect()

@@ -141,3 +141,22 @@ def test_merge_rewrites_only_touched_dates(spark):
     assert after["2025-10-06"] == before["2025-10-06"]
     assert after["2025-10-07"] != before["2025-10-07"]
     assert sorted(merged.collect(), key=str) == sorted([(*day1, "a", 1), (*day2, "b", 5)], key=str)
+
+
+def test_typed_counts_and_count_table_round_trip(spark):
+    from viewtally.operators.counts import typed_counts
+    from viewtally.sources.tables import overwrite_counts, read_counts
+
+    # Counts as a text store hands them back, one of them unreadable; made up for the test.
+    raw = spark.createDataFrame([("2025-10-06 05:00:00", "2025-10-06 06:00:00", "v", "12"),
+                                 ("2025-10-06 05:00:00", "junk", "w", "x")],
+                                "start_time string, end_time string, video_id string, view_count string")
+    typed = typed_counts(raw).collect()
+    assert typed[0].view_count == 12 and typed[0].start_time == T(2025, 10, 6, 5)
+    assert typed[1].end_time is None and typed[1].view_count is None
+    root = tempfile.mkdtemp(prefix="counts-", dir="/tmp")
+    overwrite_counts(typed_counts(raw), f"{root}/table")
+    back = ReplaceableTable(spark, f"{root}/table").read()
+    assert sorted(back.collect(), key=str) == sorted(typed, key=str)
+    loc = ReplaceableTable(spark, f"{root}/table").location()
+    assert read_counts(spark, loc).count() == 2

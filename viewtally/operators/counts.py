@@ -86,3 +86,17 @@ def counts_in_range(views: DataFrame, start, end, time_col: str = "event_time",
     upper = t <= end if end_inclusive else t < end
     return (views.where((t >= start) & upper)
             .groupBy(key).agg(F.count(F.lit(1)).alias("view_count")))
+
+
+def typed_counts(df: DataFrame, start: str = "start_time", end: str = "end_time",
+                 count: str = "view_count") -> DataFrame:
+    """Coerce window bounds to timestamps and the count to a 64-bit integer.
+
+    Counts read from text stores (key-value boards, CSV exports) arrive as strings; values that
+    do not convert become null instead of failing the job.
+    """
+    return df.withColumns({
+        start: F.col(start).try_cast("timestamp"),
+        end: F.col(end).try_cast("timestamp"),
+        count: F.col(count).try_cast("long"),
+    })

@@ -28,6 +28,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_counts(spark: SparkSession, location: str | None = None, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> DataFrame:
+    """Scan a count table from files or a database.
+
+    For ``fmt="jdbc"`` pass ``url`` and ``dbtable`` in ``options``, plus ``partitionColumn``,
+    ``lowerBound``, ``upperBound`` and ``numPartitions`` to read in parallel ranges instead of
+    through one connection.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
+    return reader.load() if fmt == "jdbc" else reader.load(location)
+
+
+def overwrite_counts(counts: DataFrame, location: str | None = None, fmt: str = "parquet",
+                     options: dict[str, str] | None = None) -> None:
+    """Replace a count table's contents with ``counts``.
+
+    A database table is truncated and reloaded (keeping its constraints); for file tables use
+    ``ReplaceableTable.replace``, which switches versions atomically.
+    """
+    if fmt == "jdbc":
+        (counts.write.format("jdbc").mode("overwrite").option("truncate", "true")
+         .options(**(options or {})).save())
+        return
+    ReplaceableTable(counts.sparkSession, location).replace(counts)
+
+
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to a new folder in the session's shared folder and read it back.
 
