@@ -19,7 +19,7 @@ from viewtally.plans.counting import (
 from viewtally.plans.ranking import boards_from_hourly
 from viewtally.schemas import HOURLY_KEY, HOURLY_VIEWS, VIDEOS, WINDOW
 from viewtally.session import run_dir
-from viewtally.sources.hourly_table import HOURLY_COLUMNS, merge_dated
+from viewtally.sources.hourly_table import HOURLY_COLUMNS, merge_dated, merge_totals
 from viewtally.sources.tables import ReplaceableTable, read_table, table_path
 
 LEDGER = "batch_id long"
@@ -62,10 +62,8 @@ def apply_count_deltas(table: ReplaceableTable, deltas: DataFrame) -> DataFrame:
     applied = table.ledger(LEDGER)
     fresh = deltas.join(applied, "batch_id", "left_anti").select("batch_id", "video_id", "views")
     per_video = upserts.sum_per_key_once(fresh, "batch_id", "video_id", "views")
-    merged = upserts.upsert_add(table.read(VIDEOS), per_video, "video_id", "views_count", "views")
     ledger = applied.unionByName(fresh.select("batch_id").distinct())
-    table.replace(merged, ledger=ledger)
-    return table.read()
+    return merge_totals(table, per_video, ledger)
 
 
 def upsert_count_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The hourly count table, stored by UTC date so merges rewrite only the days they touch."""
+"""Count tables stored in parts so that merges rewrite only the parts they touch.
+
+The hourly table is stored by UTC date of its window; the all-time totals by a hash bucket of
+the video id.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.timefmt import utc_date
-from viewtally.schemas import HOURLY_VIEWS
+from viewtally.operators.upserts import upsert_add
+from viewtally.schemas import HOURLY_VIEWS, VIDEOS
 from viewtally.sources.tables import ReplaceableTable, rewrite_touched
 
 HOURLY_COLUMNS = ("start_time", "end_time", "video_id", "view_count")
@@ -28,3 +33,24 @@ def merge_dated(table: ReplaceableTable, changes: DataFrame, rebuild,
     merged = rewrite_touched(table, changes, "date", window_date(), rebuild, columns, schema,
                              ledger)
     return merged.select(*columns)
+
+
+# Hash buckets of the totals table; a merge rewrites the buckets its videos fall in.
+TOTAL_BUCKETS = 64
+TOTAL_COLUMNS = ("video_id", "views_count")
+
+
+def video_bucket(column: str = "video_id"):
+    """Partition value of a totals row: a fixed hash bucket of its video id."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(TOTAL_BUCKETS)).cast("string")
+
+
+def merge_totals(table: ReplaceableTable, deltas: DataFrame,
+                 ledger: DataFrame | None = None) -> DataFrame:
+    """Add per-video ``deltas`` (video_id, views) to the totals, rewriting touched buckets only."""
+    def rebuild(old: DataFrame) -> DataFrame:
+        return upsert_add(old, deltas, "video_id", "views_count", "views")
+
+    merged = rewrite_touched(table, deltas, "bucket", video_bucket(), rebuild, TOTAL_COLUMNS,
+                             VIDEOS, ledger)
+    return merged.select(*TOTAL_COLUMNS)
