@@ -160,3 +160,13 @@ def test_typed_counts_and_count_table_round_trip(spark):
     assert sorted(back.collect(), key=str) == sorted(typed, key=str)
     loc = ReplaceableTable(spark, f"{root}/table").location()
     assert read_counts(spark, loc).count() == 2
+
+
+def test_newest_commit_is_found_with_a_stale_or_missing_hint(spark):
+    table = _fresh(spark)
+    for i in range(4):
+        table.replace(spark.createDataFrame([(i,)], "a long"))
+    table._files.write_text("1", table.COMMITS, table.HINT)
+    assert [r.a for r in ReplaceableTable(spark, table.root).read().collect()] == [3]
+    table._files.write_text("garbage", table.COMMITS, table.HINT)
+    assert [r.a for r in ReplaceableTable(spark, table.root).read().collect()] == [3]

@@ -101,6 +101,17 @@ class _Files:
         finally:
             stream.close()
 
+    def exists(self, *parts: str) -> bool:
+        return self.fs.exists(self.path(*parts))
+
+    def write_text(self, text: str, *parts: str) -> None:
+        """Create or replace a small file; readers must not rely on it being atomic."""
+        out = self.fs.create(self.path(*parts), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
     def create_text(self, text: str, *parts: str) -> bool:
         """Create a file holding ``text``; False if it already exists."""
         target = self.path(*parts)
@@ -125,19 +136,44 @@ class ReplaceableTable:
     """
 
     COMMITS = "_commits"
+    HINT = "_latest"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = _Files(spark, self.root)
 
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:020d}.json"
+
+    def _latest_number(self) -> int | None:
+        """The newest commit number.
+
+        A hint file names a recent commit; newer ones are found by probing the next numbers, so
+        a table with a long history is not listed on every read. Without a usable hint the
+        commit folder is listed once.
+        """
+        start = None
+        if self._files.exists(self.COMMITS, self.HINT):
+            text = self._files.read_text(self.COMMITS, self.HINT).strip()
+            if text.isdigit() and self._files.exists(self.COMMITS, self._name(int(text))):
+                start = int(text)
+        if start is None:
+            numbers = [int(n.split(".")[0]) for n in self._files.list_names(self.COMMITS)
+                       if n.endswith(".json")]
+            if not numbers:
+                return None
+            start = max(numbers)
+        while self._files.exists(self.COMMITS, self._name(start + 1)):
+            start += 1
+        return start
+
     def _latest(self) -> tuple[int, dict] | None:
-        numbers = sorted(int(n.split(".")[0]) for n in self._files.list_names(self.COMMITS)
-                         if n.endswith(".json"))
-        if not numbers:
+        n = self._latest_number()
+        if n is None:
             return None
-        n = numbers[-1]
-        return n, json.loads(self._files.read_text(self.COMMITS, f"{n:020d}.json"))
+        return n, json.loads(self._files.read_text(self.COMMITS, self._name(n)))
 
     def exists(self) -> bool:
         return self._latest() is not None
@@ -185,8 +221,9 @@ class ReplaceableTable:
 
     def _commit(self, entry: dict, expected: int | None) -> int:
         number = 0 if expected is None else expected + 1
-        if not self._files.create_text(json.dumps(entry), self.COMMITS, f"{number:020d}.json"):
+        if not self._files.create_text(json.dumps(entry), self.COMMITS, self._name(number)):
             raise RuntimeError(f"concurrent write to {self.root}; commit {number} already exists")
+        self._files.write_text(str(number), self.COMMITS, self.HINT)
         return number
 
     def adopt(self, location: str, meta: dict | None = None, fmt: str = "parquet") -> int:
