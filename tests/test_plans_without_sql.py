@@ -106,3 +106,26 @@ def test_watermark_drops_match_a_step_by_step_replay(spark):
         stamp = max(r[3] for r in batch)
         latest = stamp if latest is None else max(latest, stamp)
     assert got == dict(want)
+
+
+def test_video_id_variants_match_brute_force(spark, odd_tables):
+    from viewtally.functions.idnorm import canonical_id_text
+    from viewtally.plans import views as view_plans
+
+    counted = collections.Counter(_counted_video_ids(odd_tables))
+    totals = {r["video_id"]: r["views_count"]
+              for r in pq.read_table(f"{odd_tables}/videos.parquet").to_pylist()}
+    hourly = collections.Counter()
+    for r in pq.read_table(f"{odd_tables}/hourly_views.parquet").to_pylist():
+        if r["video_id"] is not None:
+            hourly[r["video_id"]] += r["view_count"]
+    ids = set(counted) | set(totals) | set(hourly)
+    groups = collections.defaultdict(set)
+    for i in ids:
+        groups[canonical_id_text(i)].add(i)
+    want = {(c, i, counted.get(i, 0), totals.get(i), hourly.get(i, 0))
+            for c, members in groups.items() if len(members) > 1 for i in members}
+    got = {(r.canonical, r.video_id, r.views, r.stored_total, r.hourly_sum)
+           for r in view_plans.video_id_variants(spark, odd_tables).collect()}
+    assert got == want
+    assert len(got) > 0

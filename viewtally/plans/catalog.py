@@ -12,6 +12,7 @@ REPORTS = {
     "late_records_per_partition": views.late_records_per_partition,
     "self_view_report": views.self_view_report,
     "top_viewers": views.top_viewers,
+    "video_id_variants": views.video_id_variants,
     "hourly_view_counts": counting.hourly_view_counts,
     "total_view_counts": counting.total_view_counts,
     "minute_view_counts": counting.minute_view_counts,

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.idnorm import canonical_id
 from viewtally.operators import audit, decode, filters, ranking
 from viewtally.sources.tables import read_table
 
@@ -59,6 +60,30 @@ def top_viewers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return ranked.select("position", "user_id", "views", "videos")
 
 
+def video_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Video ids that differ only by case, padding, invisible characters or Unicode form.
+
+    Ids are gathered from the counted views, the totals table and the hourly table; each distinct
+    id gets a canonical form, and every canonical form with more than one spelling is reported
+    one row per spelling: canonical, video_id, views (counted views), stored_total (its total in
+    videos, null when absent) and hourly_sum (summed stored hourly counts, 0 when none).
+    """
+    counted = decode.counted_views(records(spark, tables_dir), columns=("video_id",))
+    views = counted.groupBy("video_id").agg(F.count(F.lit(1)).alias("views"))
+    totals = read_table(spark, tables_dir, "videos").select(
+        "video_id", F.col("views_count").alias("stored_total"))
+    hourly = (read_table(spark, tables_dir, "hourly_views").where(F.col("video_id").isNotNull())
+              .groupBy("video_id").agg(F.sum("view_count").alias("hourly_sum")))
+    ids = views.join(totals, "video_id", "full_outer").join(hourly, "video_id", "full_outer")
+    named = ids.withColumn("canonical", canonical_id(F.col("video_id")))
+    spellings = named.groupBy("canonical").agg(F.count(F.lit(1)).alias("_spellings"))
+    twins = named.join(spellings.where(F.col("_spellings") > 1), "canonical")
+    return twins.select("canonical", "video_id",
+                        F.coalesce("views", F.lit(0)).cast("long").alias("views"),
+                        "stored_total",
+                        F.coalesce("hourly_sum", F.lit(0)).cast("long").alias("hourly_sum"))
+
+
 # DuckDB statements of the same results, over the tables registered as views. ---------------
 
 # The decode rules in SQL: one row per distinct message with its first failing rule, then the
