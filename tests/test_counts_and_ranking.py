@@ -102,3 +102,12 @@ def test_first_per_key_prefers_highest_then_earliest(spark):
                                  ["start_time", "end_time", "view_count"])
     got = {r.video_id: (r.start_time, r.view_count) for r in best.collect()}
     assert got == {"v": (T(2025, 1, 1, 4), 3), "w": (T(2025, 1, 1, 1), 2)}
+
+
+def test_leaderboard_lists_hold_ordered_ids(spark):
+    counts_df = _tie_windows(spark)
+    boards = counts_df.select(F.col("start_time").cast("string").alias("board_key"), "video_id",
+                              F.col("view_count").alias("score"))
+    lists = {r.board_key[:13]: r.video_ids for r in ranking.leaderboard_lists(boards, 3).collect()}
+    assert lists == {"2025-10-06 05": ["video_1", "video_9", "video_2"],
+                     "2025-10-06 06": ["video_1"]}

@@ -92,3 +92,14 @@ def first_per_key(df: DataFrame, key: str, ascending: Sequence[Column],
                           *[F.col(c) for c in columns])).alias("_best")
     picked = df.groupBy(key).agg(best)
     return picked.select(key, *[F.col("_best")[c].alias(c) for c in columns])
+
+
+def leaderboard_lists(boards: DataFrame, k: int = 3, board: str = "board_key",
+                      member: str = "video_id", score: str = "score") -> DataFrame:
+    """Each board's ``k`` best member ids as one ordered array: board_key, video_ids.
+
+    The array holds at most ``k`` ids, so collecting it per board is bounded.
+    """
+    best = leaderboard_top_k(boards, k, board, member, score)
+    ordered = F.sort_array(F.collect_list(F.struct("position", member)))
+    return best.groupBy(board).agg(F.transform(ordered, lambda x: x[member]).alias(f"{member}s"))
