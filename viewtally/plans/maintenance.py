@@ -17,7 +17,7 @@ from viewtally.plans.counting import (
     HOURLY_VIEW_COUNTS_SQL, TOTAL_VIEW_COUNTS_SQL, hourly_view_counts,
 )
 from viewtally.plans.ranking import boards_from_hourly
-from viewtally.schemas import HOURLY_KEY, HOURLY_VIEWS, VIDEOS, WINDOW
+from viewtally.schemas import HOURLY_KEY, WINDOW
 from viewtally.session import run_dir
 from viewtally.sources.hourly_table import HOURLY_COLUMNS, merge_dated, merge_totals
 from viewtally.sources.tables import ReplaceableTable, read_table, table_path
