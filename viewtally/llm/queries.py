@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.llm import (decontaminate, line_spread, main_text, mixing, ngram_join, personal_data, quality_rules,
-                           toxicity)
+from viewtally.llm import (decontaminate, line_spread, main_text, maxent, mixing, ngram_join, personal_data,
+                           quality_rules, suffix_dedup, toxicity)
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,13 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures and the verdict of the rule cascade for every document."""
     return quality_rules.judge(table(spark, sf_dir, "documents")).drop("text")
+
+
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document, by a model that learns from nine tenths of them."""
+    return maxent.language_scores(table(spark, sf_dir, "documents"), fold(F.col("doc_id"), 10) == 0)
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document without repeats of 100-byte strings."""
+    return suffix_dedup.remove_repeated_strings(table(spark, sf_dir, "documents")).drop("kept")
