@@ -92,9 +92,12 @@ def sorted_run(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, marks: n
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
     same[starts] = False
     shared[starts] = 0
+    # A row that comes twice is no repeat of itself.
+    lead = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
+    again = same & np.logical_and.reduce([spots[x] == spots[x][lead] for x in ("doc", "text", "at")])
     pack = zstandard.ZstdCompressor(level=1).compress
     for a, b in zip(starts, [*starts[1:], len(bucket)]):
-        repeats, first = spots[a:b][same[a:b]], ~same[a:b]
+        repeats, first = spots[a:b][(same & ~again)[a:b]], ~same[a:b]
         begins = shared[a:b][first]
         rest = wide[a:b][first]
         yield (int(bucket[a]), pack(begins.astype(np.uint8).tobytes() + rest[columns >= begins[:, None]].tobytes()),
@@ -154,17 +157,17 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
 
 def repeated_spans(group: list[tuple[tuple, bytes]]) -> Iterator[tuple[int, int, int, int]]:
     """(doc, text, start, end) covered by strings that an earlier member of the group has too."""
-    whole: set[tuple] = set()
+    whole: dict[tuple, tuple] = {}
     first: dict[int, int] = {}  # where each string starts first, as document number and start
     strings, n, last = [], -1, None
     for (doc, text, at, after, before), suffix in sorted(group):
         low, high = LENGTH - after, before
         if low > high:
             continue
-        if (after, before, suffix) in whole:
+        lead = whole.setdefault((after, before, suffix), (doc, text, at))
+        if lead != (doc, text, at):
             yield doc, text, at - high, at - low + LENGTH
             continue
-        whole.add((after, before, suffix))
         n, last = n + (last != (doc, text)), (doc, text)
         around = suffix[:LENGTH - 1:-1] + suffix[:LENGTH]
         # One string for each distance from its start to the anchor.

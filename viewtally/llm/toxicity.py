@@ -144,8 +144,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     for label in (0, 1):
         some = labels.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(order, "doc_id").limit(sample_docs)
         pick = some if pick is None else pick.unionByName(some)
-    rows = (docs.join(F.broadcast(pick), "doc_id").select("doc_id", F.encode("text", "UTF-8").alias("text"), "toxic")
-            .toArrow().sort_by("doc_id").select(["text", "toxic"]))
+    rows = (docs.select("doc_id", F.encode("text", "UTF-8").alias("text")).join(F.broadcast(pick), "doc_id").toArrow()
+            .sort_by("doc_id").select(["text", "toxic"]))
     rows = list(zip(rows["text"].to_pylist(), rows["toxic"].to_pylist()))
     np.random.default_rng(7).shuffle(rows)
     return fit(rows)
