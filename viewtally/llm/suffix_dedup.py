@@ -27,8 +27,8 @@ LENGTH = 100
 PIECE = 32
 BEFORE = LENGTH - PIECE
 WIDE = LENGTH + BEFORE
-RUN_BYTES = 8 << 20
-BUCKET_BYTES = 16 << 20
+RUN_BYTES = 4 << 20
+BUCKET_BYTES = 8 << 20
 SPOT = np.dtype([("doc", "<i8"), ("text", "<i8"), ("at", "<i8"), ("after", "u1"), ("before", "u1")])
 
 _STEP = 0xD6E8FEB86659FD93
