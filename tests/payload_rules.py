@@ -22,7 +22,7 @@ def _no_constants(name):
 
 
 def _rfc3339(text: str):
-    m = RFC3339.match(text)
+    m = RFC3339.fullmatch(text)
     if not m:
         return None
     y, mo, d, h, mi, s, frac, off = m.groups()

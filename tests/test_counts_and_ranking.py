@@ -73,8 +73,8 @@ def test_three_tie_rules(spark):
 
 
 def test_top_n_both_directions(spark):
-    for values, smallest, largest in [([], None, None), ([5], 5, 5), ([5, 3], 3, 5),
-                                      ([5, 3, 10], 3, 10)]:
+    for values, smallest, largest in [([], None, None), ([8], 8, 8), ([8, 2], 2, 8),
+                                      ([8, 2, 41], 2, 41)]:
         df = spark.createDataFrame([(v,) for v in values], "value long")
         low = ranking.top_n(df, 1, ["value"]).collect()
         high = ranking.top_n(df, 1, ["value"], descending=True).collect()

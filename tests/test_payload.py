@@ -111,3 +111,20 @@ def test_copies_of_a_message_decode_once(spark):
     got = decode.decode_view_records(df.withColumn("timestamp", F.current_timestamp())
                                      .withColumn("timestampType", F.lit(0)))
     assert sorted((r.partition, r.offset) for r in got.collect()) == [(0, 5), (1, 5)]
+
+
+def test_utc_text_in_the_repeated_hour_of_another_zone(spark):
+    from viewtally.functions.timefmt import event_time_text
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        text = spark.sql("SELECT timestamp_micros(1762065000000000) AS ts").select(event_time_text(F.col("ts"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert text.startswith("2025-11-02T06:30:00")
+
+
+def test_decoding_shuffles_nothing(spark, small_tables):
+    records = spark.read.parquet(f"{small_tables}/view_records.parquet")
+    plan = decode.classify_records(records)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan

@@ -41,7 +41,7 @@ STRICT_JSON_OPTIONS = {
 
 # RFC 3339 date-time with a mandatory zone offset and any number of fraction digits.
 RFC3339_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-                   r"([Zz]|[+-][0-9]{2}:[0-9]{2})$")
+                   r"([Zz]|[+-][0-9]{2}:[0-9]{2})\z")
 
 _JSON_SPACE = "[ \\t\\n\\r]"
 # A JSON string literal; possessive quantifiers keep long ids from exhausting the regex stack.

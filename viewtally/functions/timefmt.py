@@ -59,7 +59,8 @@ def hour_bounds(ts: Column) -> tuple[Column, Column]:
 
 def utc_text(ts: Column, pattern: str) -> Column:
     """``ts`` rendered in UTC with a datetime ``pattern``, whatever the session time zone."""
-    wall = F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(20, 0)") / F.lit(1_000_000)).cast("decimal(18, 6)")
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     return F.date_format(wall, pattern)
 
 

@@ -30,42 +30,15 @@ def _bind(df: DataFrame, keep: list[str], **exprs) -> DataFrame:
     return df.select(*keep, F.inline(F.array(row)))
 
 
-def spread_small_input(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Spread input that arrives in fewer splits than there are cores.
-
-    Decoding is CPU-bound; a table stored as a single row group would otherwise decode on one
-    core. Rows are hashed on ``keys`` (the message id for records), which is the partitioning
-    the later de-duplication needs, so that step adds no second shuffle. Large inputs already
-    have many splits and pass through untouched.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
-
-
-def spread_stream(records: DataFrame) -> DataFrame:
-    """Hash a record stream on the message id before decoding.
-
-    The stateful de-duplication needs exactly this partitioning, so it adds no shuffle of its
-    own, and decoding runs on every shuffle partition even when the source has only a few
-    topic partitions or files.
-    """
-    n = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return records.repartition(n, *MESSAGE_ID)
-
-
-def classify_payload(df: DataFrame, text, whole_value: bool, keep: tuple[str, ...],
-                     spread_keys: tuple[str, ...] = ()) -> DataFrame:
+def classify_payload(df: DataFrame, text, whole_value: bool, keep: tuple[str, ...]) -> DataFrame:
     """``keep`` columns of ``df`` plus ``reason``, the three ids and ``event_time``.
 
     ``text`` is a string column holding the JSON payload; ``whole_value`` demands that it hold
-    exactly one JSON value. The parse and the rule checks each run once per row.
+    exactly one JSON value. The parse and the rule checks each run once per row, where the data
+    lies: nothing is shuffled.
     """
     keep = list(keep)
-    staged = spread_small_input(df.select(*keep, text.alias("_text")), spread_keys)
+    staged = df.select(*keep, text.alias("_text"))
     parsed = _bind(staged, keep + ["_text"], _payload=parse_payload(F.col("_text")))
     facts = _bind(parsed, keep + ["_text", "_payload"],
                   **payload_facts(F.col("_text"), F.col("_payload"), whole_value))
@@ -84,7 +57,7 @@ def classify_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     offset. Rows are not de-duplicated here.
     """
     cols = tuple(dict.fromkeys((*MESSAGE_ID, *keep)))
-    return classify_payload(records, F.col("value").cast("string"), True, cols, MESSAGE_ID)
+    return classify_payload(records, F.col("value").cast("string"), True, cols)
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
