@@ -2,8 +2,9 @@
 
 Only some suffixes need sorting. In each string of ``LENGTH`` bytes, the 32-byte piece with the
 smallest hash is its anchor; equal strings have equal anchors. So suffixes start at anchors only
-(about 3 % of the bytes) and carry the bytes just before them. Every batch of documents sorts its
-suffixes into a run, keeps one of each equal context, and front-codes the run: only the bytes that
+(about 3 % of the bytes) and carry the bytes just before them. An anchor that occurs only once can't
+lie in a repeat: hashes of all anchors are compared first, and only suffixes at the others go on.
+Every batch of documents sorts its suffixes into a run, keeps one of each equal context, and front-codes the run: only the bytes that
 differ from the suffix before are sent. Runs of one bucket of anchors are merged by a loser tree
 that remembers how much each head shares with the last suffix taken, and compares only what comes
 after. Suffixes that share an anchor arrive together and show which strings repeat.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ BEFORE = LENGTH - PIECE
 WIDE = LENGTH + BEFORE
 RUN_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
+HASHES_BYTES = 64 << 20  # text whose anchor hashes are compared in one task
 SPOT = np.dtype([("doc", "<i8"), ("text", "<i8"), ("at", "<i8"), ("after", "u1"), ("before", "u1")])
 
 _STEP = 0xD6E8FEB86659FD93
@@ -62,10 +65,62 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, value[at]
 
 
-def sorted_run(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, marks: np.ndarray,
-               buckets: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
-    """(bucket, front-coded suffixes, their places, spans found already) of one run."""
-    at, value = anchors(data, offsets)
+class Batch(NamedTuple):
+    """Some whole texts, stored as one row."""
+
+    number: int
+    docs: np.ndarray
+    marks: np.ndarray
+    offsets: np.ndarray
+    data: np.ndarray
+
+
+def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        docs, marks = batch.column("doc").to_numpy(), batch.column("mark").to_numpy()
+        for t in texts(batch.column("text"), RUN_BYTES):
+            rows = slice(t.first, t.first + len(t.offsets) - 1)
+            yield pa.RecordBatch.from_pydict({"docs": [docs[rows].tobytes()], "marks": [marks[rows].tobytes()],
+                                              "offsets": [t.offsets.tobytes()], "data": [pack(t.data.tobytes())]})
+
+
+def _stored(batch: pa.RecordBatch) -> Iterator[Batch]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for i, number in enumerate(batch.column("batch").to_pylist()):
+        docs, marks, offsets = (np.frombuffer(batch.column(x)[i].as_py(), np.int64) for x in ("docs", "marks", "offsets"))
+        yield Batch(number, docs, marks, offsets, np.frombuffer(unpack(batch.column("data")[i].as_py()), np.uint8))
+
+
+def distinct_anchors(value: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes ordered by bucket, how often each occurs, and where each bucket starts."""
+    found, n = np.unique(value, return_counts=True)
+    bucket = (found >> np.uint64(1)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return found[order], n[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+
+
+def _in_other_batches(key: tuple, pieces: pa.Table) -> pa.Table:
+    """For each batch, a bit for each of its hashes: whether another batch has it too."""
+    hashes = [np.frombuffer(x, np.uint64) for x in pieces.column("hashes").to_pylist()]
+    found, n = np.unique(np.concatenate(hashes), return_counts=True)
+    bits = [np.packbits(n[np.searchsorted(found, x)] > 1).tobytes() for x in hashes]
+    return pa.table({"batch": pieces.column("batch"), "bucket": pieces.column("bucket"), "bits": pa.array(bits, pa.binary())})
+
+
+def repeated_anchors(value: np.ndarray, buckets: int, elsewhere: list[dict]) -> np.ndarray:
+    """Which anchors of a batch occur again, in it or in another one."""
+    found, n, starts = distinct_anchors(value, buckets)
+    again = n > 1
+    for part in elsewhere:
+        a, b = starts[part["bucket"]], starts[part["bucket"] + 1]
+        again[a:b] |= np.unpackbits(np.frombuffer(part["bits"], np.uint8), count=b - a).astype(bool)
+    return np.isin(value, found[again])
+
+
+def sorted_run(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, marks: np.ndarray, at: np.ndarray,
+               value: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """(bucket, front-coded suffixes, their places, spans found already) of the anchors of one run."""
     if len(at) == 0:
         return
     row = np.searchsorted(offsets, at, "right") - 1
@@ -215,19 +270,37 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")).alias("text"))
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("doc"), F.xxhash64("text").alias("mark"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = total // BUCKET_BYTES + 1
+    buckets, hash_buckets = total // BUCKET_BYTES + 1, total // HASHES_BYTES + 1
+    # Numbers of batches are fixed by writing them.
+    stored = staged(docs.mapInArrow(_store, "docs binary, marks binary, offsets binary, data binary")
+                    .withColumn("batch", F.monotonically_increasing_id()), "repeated-batches")
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for b in _stored(batch):
+                found, _, starts = distinct_anchors(anchors(b.data, b.offsets)[1], hash_buckets)
+                filled = np.flatnonzero(np.diff(starts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(filled), b.number)), pa.array(filled),
+                     pa.array([found[starts[i]:starts[i + 1]].tobytes() for i in filled], pa.binary())],
+                    ["batch", "bucket", "hashes"])
+
+    elsewhere = staged(stored.mapInArrow(hashes, "batch long, bucket long, hashes binary").groupBy("bucket")
+                       .applyInArrow(_in_other_batches, "batch long, bucket long, bits binary")
+                       .groupBy("batch").agg(F.collect_list(F.struct("bucket", "bits")).alias("elsewhere")), "repeated-anchors")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, marks = batch.column("doc").to_numpy(), batch.column("mark").to_numpy()
-            for t in texts(batch.column("text"), RUN_BYTES):
-                rows = slice(t.first, t.first + len(t.offsets) - 1)
-                columns = list(zip(*sorted_run(t.data, t.offsets, ids[rows], marks[rows], buckets))) or [()] * 4
+            for b, replies in zip(_stored(batch), batch.column("elsewhere")):
+                at, value = anchors(b.data, b.offsets)
+                again = repeated_anchors(value, hash_buckets, replies.as_py() or [])
+                columns = list(zip(*sorted_run(b.data, b.offsets, b.docs, b.marks, at[again], value[again], buckets))) or [()] * 4
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[0], pa.int64()), *(pa.array(x, pa.binary()) for x in columns[1:])],
                     ["bucket", "suffixes", "places", "found"])
 
-    spans = staged(docs.mapInArrow(runs, "bucket long, suffixes binary, places binary, found binary").groupBy("bucket")
+    spans = staged(stored.join(elsewhere, "batch", "left")
+                   .mapInArrow(runs, "bucket long, suffixes binary, places binary, found binary").groupBy("bucket")
                    .applyInArrow(_merge, "doc long, mark long, start long, end long"), "repeated-spans")
     gathered = spans.groupBy("doc", "mark").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
