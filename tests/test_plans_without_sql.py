@@ -83,7 +83,7 @@ def test_merged_daily_sketches_equal_one_sketch(spark, small_tables):
     assert sorted(sketches.cms_merge(spark, small_tables).collect()) == sorted(at_once.collect())
 
 
-def test_watermark_drops_match_a_step_by_step_replay(spark):
+def test_views_after_close_match_a_scan_of_each_partition(spark):
     # Made-up views: (partition, offset, video, event time) in arrival order per partition.
     base = dt.datetime(2025, 10, 6)
     rows = []
@@ -93,19 +93,14 @@ def test_watermark_drops_match_a_step_by_step_replay(spark):
             rows.append((p, o, f"v{o % 3}", base + dt.timedelta(minutes=minutes)))
     views = spark.createDataFrame(rows, "partition int, offset long, video_id string, "
                                         "event_time timestamp")
-    got = {(r.start_time, r.video_id): r.dropped_views
-           for r in streams.watermark_drops(views, offsets_per_batch=5).collect()}
-    want = collections.Counter()
-    latest = None
-    for b in range(8):
-        batch = [r for r in rows if r[1] // 5 == b]
-        for _, _, video, t in batch:
-            hour = t.replace(minute=0, second=0, microsecond=0)
-            if latest is not None and hour + dt.timedelta(hours=1) <= latest - dt.timedelta(hours=1):
-                want[(hour, video)] += 1
-        stamp = max(r[3] for r in batch)
-        latest = stamp if latest is None else max(latest, stamp)
-    assert got == dict(want)
+    got = {(r.start_time, r.video_id): r.dropped_views for r in streams.views_after_close(views).collect()}
+    want, latest = collections.Counter(), {}
+    for p, _, video, t in rows:
+        hour = t.replace(minute=0)
+        if latest.get(p, t) > hour + dt.timedelta(hours=2):
+            want[(hour, video)] += 1
+        latest[p] = max(latest.get(p, t), t)
+    assert got == dict(want) and got
 
 
 def test_video_id_variants_match_brute_force(spark, odd_tables):

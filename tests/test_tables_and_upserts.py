@@ -162,11 +162,42 @@ def test_typed_counts_and_count_table_round_trip(spark):
     assert read_counts(spark, loc).count() == 2
 
 
-def test_newest_commit_is_found_with_a_stale_or_missing_hint(spark):
+def test_an_unfinished_commit_is_not_seen(spark):
     table = _fresh(spark)
-    for i in range(4):
-        table.replace(spark.createDataFrame([(i,)], "a long"))
-    table._files.write_text("1", table.COMMITS, table.HINT)
-    assert [r.a for r in ReplaceableTable(spark, table.root).read().collect()] == [3]
-    table._files.write_text("garbage", table.COMMITS, table.HINT)
-    assert [r.a for r in ReplaceableTable(spark, table.root).read().collect()] == [3]
+    table.replace(spark.createDataFrame([(1,)], "a long"))
+    # What a writer that died leaves behind: a draft that never got its name.
+    table._files.fs.create(table._files.path(table.COMMITS, ".draft"), False).close()
+    assert [r.a for r in table.read().collect()] == [1]
+    table.replace(spark.createDataFrame([(2,)], "a long"))
+    assert [r.a for r in table.read().collect()] == [2]
+
+
+def test_a_merge_fails_if_another_one_came_between(spark):
+    from viewtally.sources.hourly_table import merge_totals
+
+    table = _fresh(spark)
+    table.replace(spark.createDataFrame([("a", 1)], "video_id string, views_count long"))
+    mine = table.pinned()
+    merge_totals(table, spark.createDataFrame([("a", 10)], "video_id string, views long"))
+    late = spark.createDataFrame([("a", 100)], "video_id string, views long")
+    with pytest.raises(RuntimeError, match="concurrent write"):
+        merge_totals(mine, late)
+    merge_totals(table, late)
+    assert [tuple(r) for r in table.read().select("video_id", "views_count").collect()] == [("a", 111)]
+
+
+def test_sources_number_their_batches_apart(spark):
+    table = _fresh(spark)
+    log = spark.createDataFrame([(0, "a", 2)], "batch_id long, video_id string, views long")
+    table.replace(spark.createDataFrame([("a", 1)], "video_id string, views_count long"))
+    for source in ("web", "phone", "web"):
+        total = maintenance.apply_count_deltas(table, log, source)
+    assert [tuple(r) for r in total.collect()] == [("a", 5)]
+
+
+def test_files_follow_the_data_not_the_tasks(spark):
+    rows = spark.range(4000).selectExpr("id % 3 AS day", "id").repartition(40)
+    table = _fresh(spark)
+    table.replace(rows, ("day",))
+    back = table.read()
+    assert back.count() == 4000 and len(back.inputFiles()) <= 6

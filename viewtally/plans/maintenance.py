@@ -20,9 +20,7 @@ from viewtally.plans.ranking import boards_from_hourly
 from viewtally.schemas import HOURLY_KEY, WINDOW
 from viewtally.session import run_dir
 from viewtally.sources.hourly_table import HOURLY_COLUMNS, merge_dated, merge_totals
-from viewtally.sources.tables import ReplaceableTable, read_table, table_path
-
-LEDGER = "batch_id long"
+from viewtally.sources.tables import ReplaceableTable, read_table, stage, table_path
 
 # Reasons a stored hourly row is set aside, in the order they are checked.
 NULL_VIDEO = "null_video"
@@ -53,16 +51,22 @@ def rebuild_video_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_totals(table, read_table(spark, tables_dir, "view_records"))
 
 
-def apply_count_deltas(table: ReplaceableTable, deltas: DataFrame) -> DataFrame:
+def _unapplied(table: ReplaceableTable, batches: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of batches that the table doesn't include yet, and the ledger once it does."""
+    applied = table.ledger()
+    fresh = batches.join(applied.where(F.col("source") == source), "batch_id", "left_anti")
+    return fresh, applied.unionByName(fresh.select(F.lit(source).alias("source"), "batch_id").distinct())
+
+
+def apply_count_deltas(table: ReplaceableTable, deltas: DataFrame, source: str = "count_deltas") -> DataFrame:
     """Add logged per-batch view counts to the totals, each batch exactly once.
 
     Batches already in the table's ledger are skipped and replayed copies inside the log count
     once; the new totals and the grown ledger are committed together.
     """
-    applied = table.ledger(LEDGER)
-    fresh = deltas.join(applied, "batch_id", "left_anti").select("batch_id", "video_id", "views")
+    table = table.pinned()
+    fresh, ledger = _unapplied(table, deltas.select("batch_id", "video_id", "views"), source)
     per_video = upserts.sum_per_key_once(fresh, "batch_id", "video_id", "views")
-    ledger = applied.unionByName(fresh.select("batch_id").distinct())
     return merge_totals(table, per_video, ledger)
 
 
@@ -80,17 +84,16 @@ def merge_hourly(table: ReplaceableTable, changes: DataFrame, rebuild,
     return merge_dated(table, changes, rebuild, ledger=ledger)
 
 
-def apply_hourly_batches(table: ReplaceableTable, batches: DataFrame) -> DataFrame:
+def apply_hourly_batches(table: ReplaceableTable, batches: DataFrame, source: str = "hourly_batches") -> DataFrame:
     """Merge logged micro-batch outputs of the hourly aggregation, replacing counts.
 
     For each (start_time, end_time, video_id) key, null ids included, the count from the highest
     batch holding it replaces every stored row of that key. Batches in the ledger are skipped, so
     applying the log again changes nothing.
     """
-    applied = table.ledger(LEDGER)
-    fresh = batches.join(applied, "batch_id", "left_anti").distinct()
-    latest = upserts.latest_per_key(fresh, HOURLY_KEY, "batch_id", "view_count")
-    ledger = applied.unionByName(fresh.select("batch_id").distinct())
+    table = table.pinned()
+    fresh, ledger = _unapplied(table, batches, source)
+    latest = upserts.latest_per_key(fresh.distinct(), HOURLY_KEY, "batch_id", "view_count")
     return merge_hourly(table, latest, lambda old: upserts.upsert_replace(old, latest, HOURLY_KEY),
                         ledger)
 
@@ -156,7 +159,7 @@ def backfill_windows(table: ReplaceableTable, recomputed: DataFrame) -> DataFram
 def backfill_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recount hourly views from the record log and replace the recounted windows."""
     table = _table_over(spark, "backfill_hourly_views", table_path(tables_dir, "hourly_views"))
-    return backfill_windows(table, hourly_view_counts(spark, tables_dir))
+    return backfill_windows(table, stage(hourly_view_counts(spark, tables_dir), "recounted_hours"))
 
 
 # Leaderboards ------------------------------------------------------------------------------

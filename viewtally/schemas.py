@@ -16,6 +16,8 @@ HOURLY_BATCHES = ("batch_id long, start_time timestamp, end_time timestamp, vide
                   "view_count long")
 # Logged micro-batch outputs of the all-time counter: views per video seen in the batch.
 COUNT_DELTAS = "batch_id long, video_id string, views long"
+# Batches a table already includes; each source (a log or a stream) numbers its own.
+LEDGER = "source string, batch_id long"
 # Decoded views, one per distinct message.
 VIEWS = ("partition int, offset long, user_id string, video_id string, owner_id string, "
          "event_time timestamp")

@@ -1,8 +1,8 @@
 """Reading the input tables and keeping output tables that are replaced atomically.
 
 Input tables are Parquet files or folders. Output tables are ``ReplaceableTable`` folders: each
-write lands in a fresh version folder, and a numbered commit file, created only if absent, names
-the live version. Readers resolve the newest commit and read that one folder, so they see the old
+write lands in a fresh version folder, and a numbered commit file, which appears whole and only if
+absent, names the live version. Readers resolve the newest commit and read that one folder, so they see the old
 table or the new one, never a mix; two writers racing for the same commit number cannot both win.
 Files go through the Hadoop file system API, so the same code serves local disks, HDFS and
 object stores.
@@ -13,8 +13,10 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtally.schemas import LEDGER
 from viewtally.session import run_dir
 
 
@@ -66,243 +68,164 @@ def stage(df: DataFrame, job: str) -> DataFrame:
 
 
 class _Files:
-    """Thin access to the Hadoop file system that holds a path."""
+    """The file operations that commits need, on the Hadoop file system that holds a path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self.root = jvm.org.apache.hadoop.fs.Path(path)
-        self.fs = self.root.getFileSystem(conf)
+        self._spark, self._jvm = spark, spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        root = self._jvm.org.apache.hadoop.fs.Path(path)
+        self.fs = root.getFileSystem(self._conf)
+        self.root = self.fs.makeQualified(root)
 
     def path(self, *parts: str):
-        p = self.root
-        for part in parts:
-            p = self._jvm.org.apache.hadoop.fs.Path(p, part)
-        return p
+        return self._jvm.org.apache.hadoop.fs.Path("/".join([self.root.toString(), *parts]))
 
     def list_names(self, *parts: str) -> list[str]:
         folder = self.path(*parts)
-        if not self.fs.exists(folder):
-            return []
-        return [s.getPath().getName() for s in self.fs.listStatus(folder)]
+        return [s.getPath().getName() for s in self.fs.listStatus(folder)] if self.fs.exists(folder) else []
 
     def read_text(self, *parts: str) -> str:
         stream = self.fs.open(self.path(*parts))
         try:
-            reader = self._jvm.java.io.BufferedReader(
-                self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 
-    def exists(self, *parts: str) -> bool:
-        return self.fs.exists(self.path(*parts))
-
-    def write_text(self, text: str, *parts: str) -> None:
-        """Create or replace a small file; readers must not rely on it being atomic."""
-        out = self.fs.create(self.path(*parts), True)
+    def create_text(self, text: str, *parts: str) -> bool:
+        """Create a file that appears with its whole text; False if it already exists."""
+        target, draft = self.path(*parts), self.path(*parts[:-1], f".{uuid.uuid4().hex}")
+        out = self.fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-
-    def create_text(self, text: str, *parts: str) -> bool:
-        """Create a file holding ``text``; False if it already exists."""
-        target = self.path(*parts)
+        hadoop = self._jvm.org.apache.hadoop.fs
+        no_overwrite = self._spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
         try:
-            out = self.fs.create(target, False)
-        except Exception as err:
+            hadoop.FileContext.getFileContext(self.fs.getUri(), self._conf).rename(draft, target, no_overwrite)
+        except Py4JJavaError:
+            self.fs.delete(draft, False)
             if self.fs.exists(target):
                 return False
-            raise err
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
+            raise
         return True
 
 
 class ReplaceableTable:
-    """A table folder whose whole contents are replaced in one atomic step.
+    """A table folder whose contents are replaced in one atomic step.
 
-    A commit records the version folder, the data format and small metadata that must change
-    together with the data, such as the ids of the batches already applied.
+    A commit names the folders of the live data and a ledger of the batches they include, so both
+    change together.
     """
 
     COMMITS = "_commits"
-    HINT = "_latest"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = _Files(spark, self.root)
+        self._pin: tuple[int, dict] | None = None
 
-    @staticmethod
-    def _name(number: int) -> str:
-        return f"{number:020d}.json"
+    def _latest(self) -> tuple[int, dict]:
+        """Number and entry of the live commit; -1 and nothing before the first one."""
+        if self._pin is not None:
+            return self._pin
+        names = [n for n in self._files.list_names(self.COMMITS) if n.endswith(".json")]
+        if not names:
+            return -1, {}
+        return int(max(names).split(".")[0]), json.loads(self._files.read_text(self.COMMITS, max(names)))
 
-    def _latest_number(self) -> int | None:
-        """The newest commit number.
+    def pinned(self) -> ReplaceableTable:
+        """The table as it is now, for changes that depend on what is read.
 
-        A hint file names a recent commit; newer ones are found by probing the next numbers, so
-        a table with a long history is not listed on every read. Without a usable hint the
-        commit folder is listed once.
+        Reads stay on this version, and a write fails if another writer has committed since.
         """
-        start = None
-        if self._files.exists(self.COMMITS, self.HINT):
-            text = self._files.read_text(self.COMMITS, self.HINT).strip()
-            if text.isdigit() and self._files.exists(self.COMMITS, self._name(int(text))):
-                start = int(text)
-        if start is None:
-            numbers = [int(n.split(".")[0]) for n in self._files.list_names(self.COMMITS)
-                       if n.endswith(".json")]
-            if not numbers:
-                return None
-            start = max(numbers)
-        while self._files.exists(self.COMMITS, self._name(start + 1)):
-            start += 1
-        return start
-
-    def _latest(self) -> tuple[int, dict] | None:
-        n = self._latest_number()
-        if n is None:
-            return None
-        return n, json.loads(self._files.read_text(self.COMMITS, self._name(n)))
+        if self._pin is not None:
+            return self
+        fixed = ReplaceableTable(self.spark, self.root)
+        fixed._pin = self._latest()
+        return fixed
 
     def exists(self) -> bool:
-        return self._latest() is not None
-
-    def metadata(self) -> dict:
-        latest = self._latest()
-        return {} if latest is None else latest[1].get("meta", {})
+        return self._latest()[0] >= 0
 
     def location(self) -> str | None:
-        latest = self._latest()
-        return None if latest is None else latest[1]["location"]
+        return self._latest()[1].get("location")
 
-    def read(self, schema: str | None = None) -> DataFrame:
+    def partitions(self) -> dict[str, str] | None:
+        """Partition value to folder for a table stored in parts; None otherwise."""
+        return self._latest()[1].get("parts")
+
+    def read(self, schema: str | None = None, only: list[str] | None = None) -> DataFrame:
         """The live contents; an empty frame of ``schema`` if nothing was committed yet.
 
-        A partitioned version lists one folder per partition value; only those are read.
+        Of a table stored in parts, ``only`` names the partitions to read.
         """
-        latest = self._latest()
-        if latest is None:
-            if schema is None:
-                raise FileNotFoundError(f"no table committed at {self.root}")
-            return self.spark.createDataFrame([], schema)
-        entry = latest[1]
-        if "parts" in entry:
-            return self._read_parts(entry, schema)
-        reader = self.spark.read
-        if entry.get("partitioned"):
-            reader = reader.option("basePath", entry["location"])
-        return reader.format(entry.get("format", "parquet")).load(entry["location"])
-
-    def _read_parts(self, entry: dict, schema: str | None) -> DataFrame:
-        paths = list(entry["parts"].values())
-        if not paths:
-            return self.spark.createDataFrame([], entry.get("schema") or schema)
-        data = (self.spark.read.option("basePath", f"{self.root}/parts")
-                .parquet(*paths))
-        return data.drop("v")
-
-    def partitions(self) -> dict[str, str] | None:
-        """Partition value to folder for a partitioned version; None otherwise."""
-        latest = self._latest()
-        if latest is None or "parts" not in latest[1]:
-            return None
-        return dict(latest[1]["parts"])
-
-    def _commit(self, entry: dict, expected: int | None) -> int:
-        number = 0 if expected is None else expected + 1
-        if not self._files.create_text(json.dumps(entry), self.COMMITS, self._name(number)):
-            raise RuntimeError(f"concurrent write to {self.root}; commit {number} already exists")
-        self._files.write_text(str(number), self.COMMITS, self.HINT)
-        return number
-
-    def adopt(self, location: str, meta: dict | None = None, fmt: str = "parquet") -> int:
-        """Make existing data at ``location`` the live version without copying it."""
-        latest = self._latest()
-        return self._commit({"location": location, "format": fmt, "meta": meta or {}},
-                            None if latest is None else latest[0])
-
-    def ledger(self, schema: str) -> DataFrame:
-        """The ledger committed with the live version (for example applied batch ids)."""
-        latest = self._latest()
-        if latest is None or not latest[1].get("ledger"):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(latest[1]["ledger"])
-
-    def replace(self, df: DataFrame, meta: dict | None = None, partition_by: tuple[str, ...] = (),
-                ledger: DataFrame | None = None) -> int:
+        number, entry = self._latest()
+        if "location" in entry:
+            return self.spark.read.parquet(entry["location"])
+        paths = [path for part, path in entry.get("parts", {}).items() if only is None or part in only]
+        if paths:
+            return self.spark.read.option("basePath", f"{self.root}/parts").parquet(*paths).drop("v")
+        if number < 0 and schema is None:
+            raise FileNotFoundError(f"no table committed at {self.root}")
+        return self.spark.createDataFrame([], schema or entry["schema"])
+
+    def ledger(self) -> DataFrame:
+        """Batches that the live version includes, by the source that numbers them."""
+        path = self._latest()[1].get("ledger")
+        return self.spark.read.schema(LEDGER).parquet(path) if path else self.spark.createDataFrame([], LEDGER)
+
+    def _commit(self, entry: dict, before: int, ledger: DataFrame | None = None) -> int:
+        if ledger is not None:
+            entry["ledger"] = f"{self.root}/l-{uuid.uuid4().hex}"
+            ledger.write.parquet(entry["ledger"])
+        if not self._files.create_text(json.dumps(entry), self.COMMITS, f"{before + 1:020d}.json"):
+            raise RuntimeError(f"concurrent write to {self.root}; commit {before + 1} already exists")
+        if self._pin is not None:
+            self._pin = before + 1, entry
+        return before + 1
+
+    def adopt(self, location: str) -> int:
+        """Make existing Parquet data at ``location`` the live version without copying it."""
+        return self._commit({"location": location}, self._latest()[0])
+
+    def replace(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         """Write ``df`` as the new live version and return its commit number.
 
-        ``ledger`` is a small table committed together with the data, such as the ids of the
-        batches the new version includes. ``df`` may read the current version: the new one is
-        written to its own folder before the commit switches readers over, and old versions stay
-        in place for readers that are still scanning them.
+        ``df`` may read the current version (of a ``pinned`` table, if no other change may come
+        between). Old versions stay in place for readers that are still scanning them.
         """
-        latest = self._latest()
-        tag = uuid.uuid4().hex
-        location = f"{self.root}/v-{tag}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(location)
-        entry = {"location": location, "format": "parquet", "meta": meta or {},
-                 "partitioned": bool(partition_by)}
-        if ledger is not None:
-            entry["ledger"] = f"{self.root}/l-{tag}"
-            ledger.write.mode("errorifexists").parquet(entry["ledger"])
-        return self._commit(entry, None if latest is None else latest[0])
-
-    def _write_parts(self, df: DataFrame, column: str) -> dict[str, str]:
-        """Write ``df`` under a new ``parts/v=<version>`` folder, one sub-folder per value."""
-        tag = uuid.uuid4().hex
-        base = f"{self.root}/parts/v={tag}"
-        df.write.mode("errorifexists").partitionBy(column).parquet(base)
-        return {name.split("=", 1)[1]: f"{base}/{name}"
-                for name in self._files.list_names("parts", f"v={tag}")
-                if name.startswith(f"{column}=")}
-
-    def _commit_parts(self, parts: dict[str, str], column: str, df: DataFrame,
-                      meta: dict | None, ledger: DataFrame | None, latest) -> int:
-        entry = {"parts": parts, "column": column, "format": "parquet", "meta": meta or {},
-                 "schema": df.schema.simpleString()}
-        if ledger is not None:
-            entry["ledger"] = f"{self.root}/l-{uuid.uuid4().hex}"
-            ledger.write.mode("errorifexists").parquet(entry["ledger"])
-        return self._commit(entry, None if latest is None else latest[0])
+        before, location = self._latest()[0], f"{self.root}/v-{uuid.uuid4().hex}"
+        write_partitioned(df, location, partition_by)
+        return self._commit({"location": location}, before)
 
     def replace_partitions(self, df: DataFrame, column: str, touched: list[str],
-                           meta: dict | None = None, ledger: DataFrame | None = None) -> int:
+                           ledger: DataFrame | None = None) -> int:
         """Replace the partitions ``touched`` (values of ``column``) with ``df``; keep the rest.
 
-        ``df`` holds the complete new contents of the touched partitions and nothing else. The
-        rows are written under ``parts/v=<version>/<column>=<value>`` and the commit names the
-        folder of every live partition, so a merge costs the partitions it touches, not the
-        table. The live version must already be partitioned on ``column`` (see
-        ``replace_partitioned``).
+        A merge so costs the partitions it touches, not the table. If the live version isn't stored
+        in parts yet, ``df`` must hold the whole table.
         """
-        latest = self._latest()
-        current = self.partitions()
-        if current is None and latest is not None:
-            raise ValueError("the live version is not partitioned; use replace_partitioned")
-        parts = {k: v for k, v in (current or {}).items() if k not in set(touched)}
-        parts.update(self._write_parts(df, column))
-        return self._commit_parts(parts, column, df, meta, ledger, latest)
+        before, entry = self._latest()
+        tag = f"v={uuid.uuid4().hex}"
+        write_partitioned(df, f"{self.root}/parts/{tag}", (column,))
+        parts = {k: v for k, v in entry.get("parts", {}).items() if k not in touched}
+        parts |= {name.split("=", 1)[1]: f"{self.root}/parts/{tag}/{name}"
+                  for name in self._files.list_names("parts", tag) if name.startswith(f"{column}=")}
+        return self._commit({"parts": parts, "schema": df.schema.simpleString()}, before, ledger)
 
-    def replace_partitioned(self, df: DataFrame, column: str, meta: dict | None = None,
-                            ledger: DataFrame | None = None) -> int:
-        """Replace the whole table with ``df``, stored as one folder per ``column`` value."""
-        latest = self._latest()
-        return self._commit_parts(self._write_parts(df, column), column, df, meta, ledger, latest)
+
+def write_partitioned(df: DataFrame, location: str, columns: tuple[str, ...], mode: str = "errorifexists") -> None:
+    """Write ``df`` with a folder per value of ``columns``.
+
+    Rows are first gathered by these columns into tasks of even size, large values split over
+    several, so the number of files follows the size of the data, not the number of tasks.
+    """
+    if columns:
+        df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(location)
+    else:
+        df.write.mode(mode).parquet(location)
 
 
 def rewrite_touched(table: ReplaceableTable, changes: DataFrame, column: str, value,
@@ -315,18 +238,10 @@ def rewrite_touched(table: ReplaceableTable, changes: DataFrame, column: str, va
     partitions and returns their complete new rows. The touched values are collected to the
     driver; there is one per partition, so they stay few however large the table grows. A table
     that is not yet partitioned is converted in the same commit, and ``ledger`` is committed
-    with the data. Returns the live table after the commit.
+    with the data. Fails if another writer commits meanwhile. Returns the table after the commit.
     """
+    table = table.pinned()
     touched = sorted({str(r[0]) for r in changes.select(value.alias("_p")).distinct().collect()})
-    parts = table.partitions()
-    if parts is None:
-        existing = table.read(schema).select(*columns)
-        table.replace_partitioned(rebuild(existing).withColumn(column, value), column,
-                                  ledger=ledger)
-    else:
-        paths = [parts[t] for t in touched if t in parts]
-        existing = (table.spark.read.option("basePath", f"{table.root}/parts").parquet(*paths)
-                    .select(*columns) if paths else table.spark.createDataFrame([], schema))
-        table.replace_partitions(rebuild(existing).withColumn(column, value), column, touched,
-                                 ledger=ledger)
+    existing = table.read(schema, touched).select(*columns)
+    table.replace_partitions(rebuild(existing).withColumn(column, value), column, touched, ledger)
     return table.read(schema)
