@@ -2,8 +2,9 @@
 
 Every n-gram falls by its hash into one of ``GROUPS`` groups; the group counts of a document are a
 point. Two sets can't share more n-grams than the sum of the smaller counts, group by group, so a
-tree over points with the largest counts below each node rules out whole branches at once. Pairs
-that pass get an exact comparison of their n-grams.
+tree over points with the largest counts below each node rules out whole branches at once. The tree
+has coarse groups; pairs it lets through meet the same bound in finer ones, and those that pass get an
+exact comparison of their n-grams.
 
 One tree over a whole corpus would not prune: among texts of usual length, the counts of unrelated
 documents differ hardly more than those of copies. So trees are built only over documents that meet
@@ -28,7 +29,7 @@ from viewtally.llm.text_arrays import mix, shingles, texts, words
 WIDTH = 5
 SIMILARITY = (75, 100)
 BANDS, BAND_HASHES = 32, 3
-GROUPS = 64
+GROUPS, TREE_GROUPS = 256, 64
 LEAF = 16
 STAR_ROUNDS = 2
 
@@ -99,6 +100,13 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def may_link(points: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Which points could share enough with ``point``, going by their counts."""
+    part, whole = SIMILARITY
+    shared = np.minimum(points, point).sum(1)
+    return whole * shared >= part * (int(point.sum()) + points.sum(1) - shared)
+
+
 class CountTree:
     """A packed tree over count vectors; a node holds the largest counts of all points below it."""
 
@@ -122,20 +130,25 @@ class CountTree:
             if depth:
                 at = (at[:, None] * LEAF + np.arange(LEAF)).ravel()
                 at = at[at < len(self.levels[depth - 1])]
-        sizes = self.levels[0][at].sum(1)
-        shared = np.minimum(self.levels[0][at], point).sum(1)
-        return self.order[at[whole * shared >= part * (size + sizes - shared)]]
+        return self.order[at[may_link(self.levels[0][at], point)]]
 
 
 def _tree_pairs(key: tuple, bucket: pa.Table) -> pa.Table:
-    """Pairs of different components in one band bucket whose counts allow the similarity."""
+    """Pairs of different components in one band bucket whose counts allow the similarity.
+
+    Pairs that meet in several bands come from the first of them only.
+    """
     ids = bucket.column("doc_id").to_numpy()
     parts = bucket.column("component").to_numpy()
     points = np.frombuffer(b"".join(bucket.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
-    tree, a, b = CountTree(points), [], []
+    bands = bucket.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    coarse = points.reshape(len(points), -1, TREE_GROUPS).sum(1, dtype=np.int32)
+    tree, a, b = CountTree(coarse), [], []
     for i, point in enumerate(points):
-        near = tree.search(point)
+        near = tree.search(coarse[i])
         near = near[(ids[near] < ids[i]) & (parts[near] != parts[i])]
+        near = near[bands[i][(bands[near] == bands[i]).argmax(1)] == key[0].as_py()]
+        near = near[may_link(points[near], point)]
         a.append(np.full(len(near), ids[i]))
         b.append(ids[near])
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
@@ -158,8 +171,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                    .select("n_shingles", "mark", "x.*").where("doc_id IS NOT NULL"), "ngram-leads")
 
     # Documents that meet another in some band, and their n-grams.
-    bands = leads.select("doc_id", "counts", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("lead")).where("n > 1")
+    bands = leads.select("doc_id", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     met = staged(bands.join(shared.select("band"), "band"), "ngram-met")
     ids = met.select("doc_id").distinct()
     sets = staged(docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, grams binary")
@@ -182,8 +195,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         parts = staged(_labelled(met, components(links)), "ngram-parts")
     apart = parts.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    pairs = (parts.join(apart.select("band"), "band").groupBy("band")
-             .applyInArrow(_tree_pairs, "a long, b long").distinct())
+    pairs = (parts.join(apart.select("band"), "band").join(leads.select("doc_id", "counts", "bands"), "doc_id")
+             .groupBy("band").applyInArrow(_tree_pairs, "a long, b long"))
     found = components(links.unionByName(verified(pairs)))
 
     grouped = _labelled(leads.select("n_shingles", "mark", "doc_id"), found)
