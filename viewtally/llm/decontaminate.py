@@ -135,16 +135,16 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns doc_id, item_id,
     first_word, n_words and similarity (0.75 or more), the best window for each document and item.
-    Case and white space don't count. Null, empty and blank texts and items match nothing; rows
+    Case, of accented and other letters too, and white space don't count. Null, empty and blank texts and items match nothing; rows
     that repeat are each reported; other columns are ignored. The items go to the executors in
     blocks of ``ITEMS_AT_ONCE``, each with a scan of its own.
     """
     spark, out = docs.sparkSession, None
     block: list[tuple[int, str | None]] = []
-    rows = benchmark.select("item_id", "text").toLocalIterator()
+    rows = benchmark.select("item_id", F.lower("text").alias("text")).toLocalIterator()
     while block := [tuple(x) for _, x in zip(range(ITEMS_AT_ONCE), rows)] or ([] if out is not None else [(None, None)]):
         shared = spark.sparkContext.broadcast(block)
-        found = docs.select("doc_id", "text").mapInArrow(
+        found = docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(
             _scan(shared), "doc_id long, item_id long, first_word long, n_words long, similarity double")
         out = found if out is None else out.unionByName(found)
     return out
