@@ -1,13 +1,14 @@
 """Find passages of benchmark items in documents.
 
-A 64-bit SimHash stands for the words of an item, and another for every window of as many words in
-every document. Fingerprints are cut into four blocks; if two differ in at most ``RADIUS`` bits,
-some block differs in at most ``RADIUS // 4``, so tables of all near block values find every window
-within the radius. Candidates are then compared exactly, by the weighted five-word shingles that
-window and item share.
-
-To scan a few window lengths instead of one per item, an item is fingerprinted by its leading words
-up to the next smaller length in ``LENGTHS``; the exact comparison takes the item's full length.
+Every item is cut into short pieces, from its first words to its last. A 64-bit SimHash stands for
+the words of a piece, and another for every run of as many words in every document. Fingerprints
+are cut into four blocks; if two differ in at most ``RADIUS`` bits, some block differs in at most
+``RADIUS // 4``, so tables of all near block values find every run within the radius. Around each
+such run, a window of the item's full length is then compared exactly, by the weighted five-word
+shingles that window and item share.
+
+Pieces are so short and many that changed or missing words can't touch all of them while three
+quarters of the shingles stay. They have a few lengths only, whatever the lengths of the items.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ WIDTH = 5
 MIN_SIMILARITY = 0.75
 RADIUS = 11
 BLOCKS = 4
-LENGTHS = tuple(sorted({round(5 * 1.3 ** i) for i in range(16)}))
+LENGTHS = (5, 8, 12)
+LEAST_PIECES = 6  # of items long enough for more than the shortest pieces
 ITEMS_AT_ONCE = 10_000
 KNOWN_BITS = 22
 
@@ -43,17 +45,24 @@ def bit_counts(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def fingerprints(totals: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of every window of ``length`` words."""
-    ones = (totals[length:] - totals[:-length]).view(np.uint8)
+def fingerprints(totals: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """SimHash of the ``length`` words from each place in ``at``."""
+    ones = (totals[at + length] - totals[at]).view(np.uint8)
     return np.packbits(ones > length // 2).view(np.uint64)
 
 
+def pieces(n: int) -> tuple[int, list[int]]:
+    """Length of the pieces of an item of ``n`` words, and where they start."""
+    length = max((x for x in LENGTHS if x * LEAST_PIECES <= n), default=min(n, LENGTHS[0]))
+    count = min(max(3, n // length), n - length + 1)
+    return length, np.linspace(0, n - length, count).astype(int).tolist()
+
+
 class Items:
     """Benchmark items, their near-block tables by window length, and their weighted shingles."""
 
     def __init__(self, rows: list[tuple[int, str | None]]):
-        self.ids, self.grams, self.prints = [], [], {}
+        self.ids, self.grams = [], []
         known = Counter()
         found = [(i, w.hashes) for i, text in rows
                  for w in [words(t) for t in texts(pa.array([text], pa.string()))] if len(w.hashes)]
@@ -63,16 +72,20 @@ class Items:
         self.weights = {g: 1 / n for g, n in known.items()}
         short = {}
         for i, hashes in found:
-            length = max((x for x in LENGTHS if x <= len(hashes)), default=len(hashes))
-            short.setdefault(length, []).append(len(self.ids))
-            self.prints[len(self.ids)] = fingerprints(bit_counts(hashes[:length]), length)[0]
+            length, starts = pieces(len(hashes))
+            prints = fingerprints(bit_counts(hashes), np.array(starts), length)
+            short.setdefault(length, []).extend((len(self.ids), *x) for x in zip(starts, prints))
             self.ids.append(i)
             self.grams.append((len(hashes), Counter(grams(hashes).tolist())))
-        self.by_length = {n: (np.array(own), np.array([self.prints[i] for i in own]))
-                          for n, own in short.items()}
-        self.near = {n: _near_blocks(prints) for n, (_, prints) in self.by_length.items()}
-        self.known = np.zeros(1 << KNOWN_BITS, bool)
-        self.known[np.array(list(known), np.uint64) >> np.uint64(64 - KNOWN_BITS)] = True
+        self.by_length = {length: (own, _near_blocks(np.array([x for _, _, x in own]))) for length, own in short.items()}
+        self.known = np.sort(np.array(list(known), np.uint64))
+        self.maybe_known = np.zeros(1 << KNOWN_BITS, bool)
+        self.maybe_known[self.known >> np.uint64(64 - KNOWN_BITS)] = True
+
+    def places(self, runs: np.ndarray) -> np.ndarray:
+        """Where shingles of items stand among ``runs``."""
+        at = np.flatnonzero(self.maybe_known[runs >> np.uint64(64 - KNOWN_BITS)])
+        return at[np.isin(runs[at], self.known)]
 
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weighted Jaccard similarity of the shingles of a window and an item, with repeats."""
@@ -99,35 +112,40 @@ def _near_blocks(prints: np.ndarray) -> np.ndarray:
 
 def passages(t: Texts, w: Words, items: Items) -> Iterator[tuple[int, int, int, int, float]]:
     """(row, item, first word, words, similarity) of the best window of every item in every row."""
-    totals, best = bit_counts(w.hashes), {}
-    # Places of shingles that some item may have; a window without any can't be like an item.
+    totals, best, compared = bit_counts(w.hashes), {}, set()
+    # A piece is of use where some of its shingles stay, so runs without a known one are left out.
     known = np.zeros(len(w.hashes) + 1, np.int32)
-    runs = shingles(w.hashes, WIDTH)
-    np.cumsum(items.known[runs >> np.uint64(64 - KNOWN_BITS)], out=known[1:len(runs) + 1])
-    known[len(runs) + 1:] = known[len(runs)]
-    for length, (own, prints) in items.by_length.items():
+    known[items.places(shingles(w.hashes, WIDTH)) + 1] = 1
+    np.cumsum(known, out=known)
+    for length, (own, near) in items.by_length.items():
         if len(w.hashes) < length:
             continue
-        seen, near = fingerprints(totals, length), items.near[length]
+        at = np.arange(len(w.hashes) - length + 1)
+        if length >= WIDTH:
+            at = np.flatnonzero(known[length - WIDTH + 1:len(known) - WIDTH + 1] > known[:max(0, len(known) - length)])
+        at = at[np.searchsorted(w.rows, at, "right") == np.searchsorted(w.rows, at + length - 1, "right")]
+        if len(at) == 0:
+            continue
+        seen = fingerprints(totals, at, length)
         blocks = seen.view(np.uint16).reshape(-1, BLOCKS)
-        at = near[0][blocks[:, 0]]
-        for block in range(1, BLOCKS):
-            at |= near[block][blocks[:, block]]
-        at = np.flatnonzero(at)
-        seen = seen[at]
-        for item, fingerprint in zip(own.tolist(), prints):
+        close = np.logical_or.reduce([near[block][blocks[:, block]] for block in range(BLOCKS)])
+        at, seen = at[close], seen[close]
+        rows = np.searchsorted(w.rows, at, "right") - 1
+        for item, start, fingerprint in own:
             n = items.grams[item][0]
-            close = at[np.bitwise_count(seen ^ fingerprint) <= RADIUS]
-            if n >= WIDTH:
-                close = close[known[np.minimum(close + n, len(w.hashes))] > known[close]]
-            rows = np.searchsorted(w.rows, close, "right") - 1
-            for i, r in zip(close.tolist(), rows.tolist()):
-                end = min(i + n, int(w.rows[r + 1]))
-                alike = items.similarity(item, w.hashes[i:end]) if i + length <= end else 0
-                if alike >= MIN_SIMILARITY and alike > best.get((r, item), (0,))[0]:
-                    best[r, item] = (alike, i - int(w.rows[r]), end - i)
+            for x in np.flatnonzero(np.bitwise_count(seen ^ fingerprint) <= RADIUS).tolist():
+                r, i = int(rows[x]), int(at[x]) - start
+                i, end = max(i, int(w.rows[r])), min(i + n, int(w.rows[r + 1]))
+                if (item, i, end) in compared:
+                    continue
+                compared.add((item, i, end))
+                alike = items.similarity(item, w.hashes[i:end])
+                # Of windows equally alike, the first.
+                here = (alike, int(w.rows[r]) - i, end - i)
+                if alike >= MIN_SIMILARITY and here > best.get((r, item), (0,)):
+                    best[r, item] = here
     for (r, item), (alike, start, n) in best.items():
-        yield r, item, start, n, alike
+        yield r, item, -start, n, alike
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
