@@ -8,6 +8,9 @@ Every batch of documents sorts its suffixes into a run, keeps one of each equal
 differ from the suffix before are sent. Runs of one bucket of anchors are merged by a loser tree
 that remembers how much each head shares with the last suffix taken, and compares only what comes
 after. Suffixes that share an anchor arrive together and show which strings repeat.
+
+Anchors that occur very often would bring too many suffixes to one task. The strings around them go
+by hashes of their own instead, the first of each from every batch, so they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.llm.staging import staged
@@ -32,6 +35,7 @@ WIDE = LENGTH + BEFORE
 RUN_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
 HASHES_BYTES = 64 << 20  # text whose anchor hashes are compared in one task
+MANY = 10_000  # occurrences of an anchor whose suffixes still meet in one task
 SPOT = np.dtype([("doc", "<i8"), ("text", "<i8"), ("at", "<i8"), ("after", "u1"), ("before", "u1")])
 
 _STEP = 0xD6E8FEB86659FD93
@@ -100,22 +104,68 @@ def distinct_anchors(value: np.ndarray, buckets: int) -> tuple[np.ndarray, np.nd
     return found[order], n[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
 
 
-def _in_other_batches(key: tuple, pieces: pa.Table) -> pa.Table:
-    """For each batch, a bit for each of its hashes: whether another batch has it too."""
+def _in_other_batches(pieces: pa.Table, many: int) -> pa.Table:
+    """For each batch, a bit for each of its hashes: whether another batch has it too.
+
+    A second set of bits, null if all are 0, tells which occur more than ``many`` times in all.
+    """
     hashes = [np.frombuffer(x, np.uint64) for x in pieces.column("hashes").to_pylist()]
-    found, n = np.unique(np.concatenate(hashes), return_counts=True)
-    bits = [np.packbits(n[np.searchsorted(found, x)] > 1).tobytes() for x in hashes]
-    return pa.table({"batch": pieces.column("batch"), "bucket": pieces.column("bucket"), "bits": pa.array(bits, pa.binary())})
+    counts = np.frombuffer(b"".join(pieces.column("counts").to_pylist()), np.uint32)
+    found, at, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    often = np.bincount(at, weights=counts) > many
+    ends = np.cumsum([len(x) for x in hashes])[:-1]
+    bits = [np.packbits(x).tobytes() for x in np.split(n[at] > 1, ends)]
+    often = [np.packbits(x).tobytes() if x.any() else None for x in np.split(often[at], ends)]
+    return pa.table({"batch": pieces.column("batch"), "bucket": pieces.column("bucket"),
+                     "bits": pa.array(bits, pa.binary()), "often": pa.array(often, pa.binary())})
+
 
+def repeated_anchors(value: np.ndarray, buckets: int, elsewhere: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Which anchors of a batch occur again, in it or in another one, and which of all occur very often.
 
-def repeated_anchors(value: np.ndarray, buckets: int, elsewhere: list[dict]) -> np.ndarray:
-    """Which anchors of a batch occur again, in it or in another one."""
+    The first don't include the second.
+    """
     found, n, starts = distinct_anchors(value, buckets)
-    again = n > 1
+    again, often = n > 1, np.zeros(len(n), bool)
     for part in elsewhere:
         a, b = starts[part["bucket"]], starts[part["bucket"] + 1]
-        again[a:b] |= np.unpackbits(np.frombuffer(part["bits"], np.uint8), count=b - a).astype(bool)
-    return np.isin(value, found[again])
+        for flags, bits in ((again, part["bits"]), (often, part["often"])):
+            if bits is not None:
+                flags[a:b] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a).astype(bool)
+    return np.isin(value, found[again & ~often]), np.isin(value, found[often])
+
+
+def strings_around(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, marks: np.ndarray,
+                   at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(hash, doc, text, start, end) of the strings that hold one of the anchors ``at``.
+
+    The first of each comes alone. Strings that repeat within the batch come as whole spans, with
+    the hash of the first string in them.
+    """
+    row = np.searchsorted(offsets, at, "right") - 1
+    low, high = np.maximum(offsets[row], at - BEFORE), np.minimum(offsets[row + 1] - LENGTH, at)
+    low, high = low[low <= high], high[low <= high]
+    cover = np.bincount(low, minlength=len(data) + 1) - np.bincount(high + 1, minlength=len(data) + 1)
+    start = np.flatnonzero(np.cumsum(cover) > 0)
+    value = np.zeros(len(start), np.uint64)
+    for i in range(LENGTH):
+        value = value * np.uint64(_STEP) + _BYTES[data[start + i]]
+    value = mix(value).view(np.int64)
+    row = np.searchsorted(offsets, start, "right") - 1
+    doc, text, place = docs[row], marks[row], start - offsets[row]
+    order = np.lexsort((place, text, doc, value))
+    new = np.diff(value[order], prepend=0) != 0
+    new[:1] = True
+    lead = np.empty(len(order), np.int64)
+    lead[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    first = lead == np.arange(len(order))
+    # A row that comes twice is no repeat of itself.
+    again = np.flatnonzero((doc != doc[lead]) | (text != text[lead]) | (place != place[lead]))
+    begins = np.flatnonzero((np.diff(start[again], prepend=-2) != 1) | (np.diff(row[again], prepend=-1) != 0))
+    ends = np.append(begins[1:], len(again))[:len(begins)] - 1
+    chosen = np.concatenate([np.flatnonzero(first), again[begins]])
+    last = np.concatenate([place[first], place[again[ends]]])
+    return value[chosen], doc[chosen], text[chosen], place[chosen], last + LENGTH
 
 
 def sorted_run(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, marks: np.ndarray, at: np.ndarray,
@@ -258,14 +308,15 @@ def _merge(key: tuple, pieces: pa.Table) -> pa.Table:
     return pa.table({name: pa.array(x, pa.int64()) for name, x in zip(("doc", "mark", "start", "end"), columns)})
 
 
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, many: int = MANY) -> DataFrame:
     """Cut repeats of 100-byte strings out of the corpus; the first occurrence stays.
 
     ``docs`` has doc_id and text. Texts count as UTF-8 bytes, null as empty; strings never cross
     documents. Earlier means a smaller doc_id (null first) or an earlier start in the same text.
     Returns for each row doc_id, n_bytes, n_removed, n_spans (runs of removed bytes), kept_sha256
     and kept, the bytes that remain, which may end within a character. Equal rows are one document
-    and get equal results. Other columns are ignored.
+    and get equal results. Other columns are ignored. ``many`` bounds how many suffixes of one anchor
+    meet in a task; it doesn't change the result.
     """
     docs = docs.select("doc_id", F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")).alias("text"))
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("doc"), F.xxhash64("text").alias("mark"))
@@ -278,30 +329,47 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in _stored(batch):
-                found, _, starts = distinct_anchors(anchors(b.data, b.offsets)[1], hash_buckets)
+                found, n, starts = distinct_anchors(anchors(b.data, b.offsets)[1], hash_buckets)
                 filled = np.flatnonzero(np.diff(starts))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(filled), b.number)), pa.array(filled),
-                     pa.array([found[starts[i]:starts[i + 1]].tobytes() for i in filled], pa.binary())],
-                    ["batch", "bucket", "hashes"])
+                     *(pa.array([x[starts[i]:starts[i + 1]].tobytes() for i in filled], pa.binary())
+                       for x in (found, n.astype(np.uint32)))],
+                    ["batch", "bucket", "hashes", "counts"])
 
-    elsewhere = staged(stored.mapInArrow(hashes, "batch long, bucket long, hashes binary").groupBy("bucket")
-                       .applyInArrow(_in_other_batches, "batch long, bucket long, bits binary")
-                       .groupBy("batch").agg(F.collect_list(F.struct("bucket", "bits")).alias("elsewhere")), "repeated-anchors")
+    elsewhere = staged(stored.mapInArrow(hashes, "batch long, bucket long, hashes binary, counts binary").groupBy("bucket")
+                       .applyInArrow(lambda pieces: _in_other_batches(pieces, many),
+                                     "batch long, bucket long, bits binary, often binary")
+                       .groupBy("batch").agg(F.collect_list(F.struct("bucket", "bits", "often")).alias("elsewhere")), "repeated-anchors")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b, replies in zip(_stored(batch), batch.column("elsewhere")):
                 at, value = anchors(b.data, b.offsets)
-                again = repeated_anchors(value, hash_buckets, replies.as_py() or [])
+                again, _ = repeated_anchors(value, hash_buckets, replies.as_py() or [])
                 columns = list(zip(*sorted_run(b.data, b.offsets, b.docs, b.marks, at[again], value[again], buckets))) or [()] * 4
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[0], pa.int64()), *(pa.array(x, pa.binary()) for x in columns[1:])],
                     ["bucket", "suffixes", "places", "found"])
 
-    spans = staged(stored.join(elsewhere, "batch", "left")
-                   .mapInArrow(runs, "bucket long, suffixes binary, places binary, found binary").groupBy("bucket")
-                   .applyInArrow(_merge, "doc long, mark long, start long, end long"), "repeated-spans")
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            replies = [x or [] for x in batch.column("elsewhere").to_pylist()]
+            asked = batch.filter(pa.array([any(x["often"] for x in own) for own in replies], pa.bool_()))
+            for b, own in zip(_stored(asked), asked.column("elsewhere")):
+                at, value = anchors(b.data, b.offsets)
+                _, often = repeated_anchors(value, hash_buckets, own.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in strings_around(b.data, b.offsets, b.docs, b.marks, at[often])],
+                                                 ["string", "doc", "mark", "start", "end"])
+
+    place = F.struct("doc", "mark", "start")
+    # Both passes read the same join, so that texts are shuffled for it once.
+    answered = stored.join(elsewhere, "batch", "left")
+    frequent = (answered.mapInArrow(strings, "string long, doc long, mark long, start long, end long")
+                .withColumn("first", F.min(place).over(Window.partitionBy("string"))).where(place > F.col("first"))
+                .select("doc", "mark", "start", "end"))
+    spans = staged(answered.mapInArrow(runs, "bucket long, suffixes binary, places binary, found binary").groupBy("bucket")
+                   .applyInArrow(_merge, "doc long, mark long, start long, end long").unionByName(frequent), "repeated-spans")
     gathered = spans.groupBy("doc", "mark").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
