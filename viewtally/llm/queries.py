@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.llm import (decontaminate, line_spread, main_text, maxent, mixing, ngram_join, personal_data,
-                           quality_rules, suffix_dedup, toxicity)
+from viewtally.llm import (decontaminate, lexical_search, line_spread, main_text, maxent, mixing, ngram_join,
+                           personal_data, quality_rules, sharding, suffix_dedup, token_alignment, toxicity)
+from viewtally.session import run_dir
+
+SHARDS = 24
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -72,3 +77,24 @@ def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of every document without repeats of 100-byte strings."""
     return suffix_dedup.remove_repeated_strings(table(spark, sf_dir, "documents")).drop("kept")
+
+
+def best_documents_per_item(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    index = lexical_search.build_index(table(spark, sf_dir, "documents"))
+    return lexical_search.search(index, table(spark, sf_dir, "benchmark"), k=10)
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard of every document and its place there, with shards of near equal bytes."""
+    placed = sharding.shard_documents(table(spark, sf_dir, "documents"), SHARDS, run_dir(spark, "shard-maps"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer fit together in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_documents(table(spark, sf_dir, "documents"), f"{folder}/byte_bpe_50k.json",
+                                              f"{folder}/piece_bpe_32k.model")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
