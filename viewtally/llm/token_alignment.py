@@ -98,8 +98,11 @@ def pieces(path: str) -> tuple[Side, list[bytes]]:
 
 
 def _covering(tokens: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
-    """For each of ``tokens`` the number of the other side's token that covers its first byte."""
-    return pd.merge_asof(tokens, others.assign(other=np.arange(len(others))), on="start", by="doc")["other"].to_numpy()
+    """For each of ``tokens`` the number of the other side's token that covers its first byte.
+
+    Starts run on from text to text and both sides fill every text, so a start is a key of its text too.
+    """
+    return pd.merge_asof(tokens, others.assign(other=np.arange(len(others))), on="start")["other"].to_numpy()
 
 
 class Aligned(NamedTuple):
@@ -115,8 +118,7 @@ class Aligned(NamedTuple):
 def align(lengths_a: np.ndarray, docs_a: np.ndarray, lengths_b: np.ndarray, docs_b: np.ndarray, n_docs: int) -> Aligned:
     """Group tokens, given their lengths in bytes and the number of their text."""
     ends_a, ends_b = np.cumsum(lengths_a), np.cumsum(lengths_b)
-    a = pd.DataFrame({"start": ends_a - lengths_a, "doc": docs_a})
-    b = pd.DataFrame({"start": ends_b - lengths_b, "doc": docs_b})
+    a, b = pd.DataFrame({"start": ends_a - lengths_a}), pd.DataFrame({"start": ends_b - lengths_b})
     over_a, over_b = _covering(a, b), _covering(b, a)
     # A pair that starts at one byte comes from both directions; take it from the first.
     new = np.flatnonzero(a["start"].to_numpy()[over_b] != b["start"].to_numpy())
@@ -155,10 +157,11 @@ def _group_texts(ids: tuple, aligned: Aligned, sides: tuple[Side, Side], n_docs:
     """Each text's groups as a1,a2|b1;a3|b2,b3 with decimal ids."""
     (ids_a, ids_b), (side_a, side_b) = ids, sides
     written = np.empty(len(ids_a) + len(ids_b), object)
-    for own, side, other_group, group, after in ((ids_a, side_a, aligned.group_b, aligned.group_a, "left"),
-                                                 (ids_b, side_b, aligned.group_a, aligned.group_b, "right")):
+    first_a, first_b = (np.flatnonzero(np.diff(x, prepend=-1, append=-1)) for x in (aligned.group_a, aligned.group_b))
+    for own, side, group, others_before in ((ids_a, side_a, aligned.group_a, first_b),
+                                            (ids_b, side_b, aligned.group_b, first_a[1:])):
         # A token stands behind all tokens of earlier groups, and a B token behind the A tokens of its own.
-        place = np.arange(len(own)) + np.searchsorted(other_group, group, after)
+        place = np.arange(len(own)) + others_before[group]
         closes = np.diff(group, append=-1) != 0
         written[place] = np.where(closes, side.closing[own], side.within[own])
     bounds = np.searchsorted(aligned.docs_a, np.arange(n_docs + 1)) + np.searchsorted(aligned.docs_b, np.arange(n_docs + 1))
