@@ -117,9 +117,13 @@ def stamp_ingest_time(accepted: DataFrame, at: str = "received_at") -> DataFrame
     """Give each accepted request its arrival time as event time.
 
     Whatever timestamp a client sent never reaches the output; the ``timestamp`` column equals
-    the ``at`` column.
+    the ``at`` column. Requests that carry no arrival time, or all of them if there is no such
+    column, arrive now.
     """
-    return accepted.select(at, *ID_FIELDS, F.col(at).alias("timestamp"))
+    arrival = F.current_timestamp()
+    if at in accepted.columns:
+        arrival = F.coalesce(F.col(at), arrival)
+    return accepted.select(arrival.alias(at), *ID_FIELDS, arrival.alias("timestamp"))
 
 
 def encode_views(views: DataFrame, time_col: str = "timestamp") -> DataFrame:
