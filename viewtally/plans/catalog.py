@@ -59,6 +59,8 @@ REPORTS = {
     "build_leaderboards": maintenance.build_leaderboards,
     "leaderboard_refresh": maintenance.leaderboard_refresh,
     "backfill_hourly_views": maintenance.backfill_hourly_views,
+    "import_hourly_counts_text": maintenance.import_hourly_counts_text,
+    "compact_count_deltas": maintenance.compact_count_deltas,
     "self_view_filter_stream": streams.self_view_filter_stream,
     "land_decoded_views": streams.land_decoded_views,
     "hourly_view_aggregation_stream": streams.hourly_view_aggregation_stream,

@@ -19,6 +19,8 @@ from viewtally.plans.counting import (
 from viewtally.plans.ranking import boards_from_hourly
 from viewtally.schemas import HOURLY_KEY, WINDOW
 from viewtally.session import run_dir
+from viewtally.sources.counts_text import read_counts_text, write_counts_text
+from viewtally.sources.delta_log import DeltaLog
 from viewtally.sources.hourly_table import HOURLY_COLUMNS, merge_dated, merge_totals
 from viewtally.sources.tables import ReplaceableTable, read_table, stage, table_path
 
@@ -189,6 +191,21 @@ def leaderboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaderboard_top_k(boards, 3)
 
 
+def import_hourly_counts_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly counts after a trip through CSV text, as another system hands them over."""
+    path = f"{run_dir(spark, 'import_hourly_counts_text')}/csv"
+    write_counts_text(read_table(spark, tables_dir, "hourly_views"), path)
+    return read_counts_text(spark, path)
+
+
+def compact_count_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logged per-batch views, folded into one row per video, each batch once."""
+    log = DeltaLog(spark, run_dir(spark, "compact_count_deltas"))
+    log.append(read_table(spark, tables_dir, "count_deltas"))
+    log.compact()
+    return log.read()
+
+
 # DuckDB statements of the same results, over the tables registered as views. ---------------
 
 REBUILD_VIDEO_TOTALS_SQL = TOTAL_VIEW_COUNTS_SQL
@@ -243,3 +260,9 @@ SELECT board_key, row_number() OVER (PARTITION BY board_key
                                      ORDER BY score DESC, video_id DESC)::INTEGER AS position,
        video_id
 FROM boards QUALIFY position <= 3"""
+
+IMPORT_HOURLY_COUNTS_TEXT_SQL = "SELECT start_time, end_time, video_id, view_count FROM hourly_views"
+
+COMPACT_COUNT_DELTAS_SQL = """
+SELECT video_id, CAST(sum(views) AS BIGINT) AS views, max(batch_id) AS last_batch_id
+FROM (SELECT DISTINCT batch_id, video_id, views FROM count_deltas) GROUP BY video_id"""

@@ -52,6 +52,8 @@ def oracle_statements() -> dict[str, str]:
         "load_hourly_views": maintenance.LOAD_HOURLY_VIEWS_SQL,
         "export_hourly_views_by_date": maintenance.EXPORT_HOURLY_VIEWS_BY_DATE_SQL,
         "backfill_hourly_views": maintenance.BACKFILL_HOURLY_VIEWS_SQL,
+        "import_hourly_counts_text": maintenance.IMPORT_HOURLY_COUNTS_TEXT_SQL,
+        "compact_count_deltas": maintenance.COMPACT_COUNT_DELTAS_SQL,
         "build_leaderboards": maintenance.BUILD_LEADERBOARDS_SQL,
         "leaderboard_refresh": maintenance.LEADERBOARD_REFRESH_SQL,
         "self_view_filter_stream": streams.SELF_VIEW_FILTER_STREAM_SQL,
