@@ -75,6 +75,22 @@ def test_sketch_reports_obey_sketch_laws(spark, small_tables):
     assert [(r.video_id, r.estimate) for r in top] == best
 
 
+def test_weighted_sketch_holds_all_views_in_every_row(spark, small_tables):
+    views = sum(r["view_count"] for r in pq.read_table(f"{small_tables}/hourly_views.parquet").to_pylist() if r["video_id"] is not None)
+    built = sketches.cms_build_weighted(spark, small_tables).groupBy("row").agg(F.sum("count").alias("n"))
+    assert {r.row: r.n for r in built.collect()} == dict.fromkeys(range(5), views)
+
+
+def test_stamped_requests_take_their_arrival_time(spark, odd_tables):
+    want = collections.Counter()
+    for r in pq.read_table(f"{odd_tables}/view_requests.parquet").to_pylist():
+        reason, *ids, _ = classify(r["body"], False)
+        if reason is None:
+            at = r["received_at"].replace(tzinfo=None)
+            want[(at, *ids, at)] += 1
+    assert collections.Counter(map(tuple, requests.stamp_ingest_time(spark, odd_tables).collect())) == want
+
+
 def test_merged_daily_sketches_equal_one_sketch(spark, small_tables):
     records = spark.read.parquet(f"{small_tables}/view_records.parquet")
     timed = decode.counted_views(records, True, ("video_id", "event_time"))

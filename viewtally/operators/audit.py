@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtally.operators.decode import validate_requests
 from viewtally.sources.tables import stage
 
 # Messages per block when scanning a partition's log in offset order.
@@ -80,3 +81,45 @@ def totals_vs_hourly(videos: DataFrame, hourly: DataFrame) -> DataFrame:
     hourly_sum = F.coalesce(F.col("hourly_sum"), F.lit(0)).cast("long")
     return joined.select("video_id", "total", hourly_sum.alias("hourly_sum"),
                          (F.col("total") - hourly_sum).alias("difference"))
+
+
+def repeated_requests(requests: DataFrame, gap_seconds: int = 20) -> DataFrame:
+    """Runs of accepted requests with one body, each at most ``gap_seconds`` after the one before.
+
+    ``requests`` has received_at and body; rows equal in both are one request logged twice. Requests
+    without a user_id take no part. All requests of a body within one fixed step of that length belong together,
+    so they are counted before the search for gaps, and even a body that is sent all the time leaves one row a step.
+    Columns: body, first_received_at, last_received_at, user_id, video_id, requests, surplus_views.
+    """
+    gap = gap_seconds * 1_000_000
+    sent = validate_requests(requests.select("received_at", "body").distinct()).where("accepted AND user_id <> ''")
+    at = F.unix_micros("received_at")
+    ids = [F.first(c).alias(c) for c in ("user_id", "video_id", "owner_id")]
+    steps = (sent.groupBy("body", F.floor(at / F.lit(gap)).alias("step"))
+             .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("n"), *ids))
+    in_order = Window.partitionBy("body").orderBy("first")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True)).cast("int")
+    runs = steps.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order))
+    found = runs.groupBy("body", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("requests"), *ids)
+    surplus = F.when(F.col("user_id") == F.col("owner_id"), 0).otherwise(F.col("requests") - 1)
+    return found.where("requests > 1").select(
+        "body", F.timestamp_micros("first").alias("first_received_at"), F.timestamp_micros("last").alias("last_received_at"),
+        "user_id", "video_id", "requests", surplus.alias("surplus_views"))
+
+
+def drifted_windows(stored: DataFrame, counted: DataFrame) -> DataFrame:
+    """Windows whose stored counts differ from those recomputed from the log.
+
+    Both have start_time, end_time, video_id and view_count; missing video ids are one video. Columns: start_time,
+    end_time, stored_views, log_views, and how many videos only the log has (missing_videos), only the table
+    has (surplus_videos) or both have with different counts (wrong_videos).
+    """
+    window, zero = ["start_time", "end_time"], F.lit(0).cast("long")
+    both = stored.select(*window, "video_id", F.col("view_count").alias("stored"), F.lit(None).cast("long").alias("log")).unionByName(
+        counted.select(*window, "video_id", F.lit(None).cast("long").alias("stored"), F.col("view_count").alias("log")))
+    videos = both.groupBy(*window, "video_id").agg(F.sum("stored").alias("stored"), F.sum("log").alias("log"))
+    per_window = videos.groupBy(*window).agg(
+        F.coalesce(F.sum("stored"), zero).alias("stored_views"), F.coalesce(F.sum("log"), zero).alias("log_views"),
+        F.count_if(F.col("stored").isNull()).alias("missing_videos"), F.count_if(F.col("log").isNull()).alias("surplus_videos"),
+        F.count_if(F.col("stored") != F.col("log")).alias("wrong_videos"))
+    return per_window.where("missing_videos + surplus_videos + wrong_videos > 0")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from viewtally.plans import counting, maintenance, ranking, requests, sketches, streams, views
+from viewtally.plans import audience, counting, maintenance, ranking, requests, sketches, streams, views
 
 REPORTS = {
     "decode_view_records": views.decode_view_records,
@@ -13,6 +13,11 @@ REPORTS = {
     "self_view_report": views.self_view_report,
     "top_viewers": views.top_viewers,
     "video_id_variants": views.video_id_variants,
+    "daily_video_audience": audience.daily_video_audience,
+    "trending_videos": audience.trending_videos,
+    "channel_report": audience.channel_report,
+    "request_retry_report": audience.request_retry_report,
+    "hourly_counts_drift": audience.hourly_counts_drift,
     "hourly_view_counts": counting.hourly_view_counts,
     "total_view_counts": counting.total_view_counts,
     "minute_view_counts": counting.minute_view_counts,

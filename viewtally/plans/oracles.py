@@ -8,7 +8,7 @@ check laws and brute-force versions instead.
 
 from __future__ import annotations
 
-from viewtally.plans import counting, maintenance, ranking, streams, views
+from viewtally.plans import audience, counting, maintenance, ranking, streams, views
 
 
 def oracle_statements() -> dict[str, str]:
@@ -21,6 +21,10 @@ def oracle_statements() -> dict[str, str]:
         "late_records_per_partition": views.LATE_VIEWS_SQL,
         "self_view_report": views.SELF_VIEW_REPORT_SQL,
         "top_viewers": views.TOP_VIEWERS_SQL,
+        "daily_video_audience": audience.DAILY_VIDEO_AUDIENCE_SQL,
+        "trending_videos": audience.TRENDING_VIDEOS_SQL,
+        "channel_report": audience.CHANNEL_REPORT_SQL,
+        "hourly_counts_drift": audience.HOURLY_COUNTS_DRIFT_SQL,
         "hourly_view_counts": counting.HOURLY_VIEW_COUNTS_SQL,
         "minute_view_counts": counting.MINUTE_VIEW_COUNTS_SQL,
         "daily_view_counts": counting.DAILY_VIEW_COUNTS_SQL,
