@@ -76,6 +76,7 @@ REPORTS = {
     "stream_top_k_all_time": streams.stream_top_k_all_time,
     "stream_top_k_approximate": streams.stream_top_k_approximate,
     "late_view_drops": streams.late_view_drops,
+    "hourly_stream_account": streams.hourly_stream_account,
     "hourly_heavy_hitters_stream": streams.hourly_heavy_hitters_stream,
     "requests_to_top_videos": streams.requests_to_top_videos,
 }

@@ -64,6 +64,7 @@ def oracle_statements() -> dict[str, str]:
         "land_decoded_views": streams.LAND_DECODED_VIEWS_SQL,
         "all_time_view_counter_stream": streams.ALL_TIME_VIEW_COUNTER_STREAM_SQL,
         "hourly_view_aggregation_stream": streams.HOURLY_VIEW_AGGREGATION_STREAM_SQL,
+        "hourly_stream_account": streams.HOURLY_STREAM_ACCOUNT_SQL,
         "stream_daily_view_counts": streams.STREAM_DAILY_VIEW_COUNTS_SQL,
         "stream_top_k_live": streams.STREAM_TOP_K_LIVE_SQL,
         "stream_top_k_all_time": streams.STREAM_TOP_K_ALL_TIME_SQL,
