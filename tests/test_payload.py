@@ -36,6 +36,20 @@ REQUEST_CASES = [
     ('{"user_id":true}', "bad_type"),
     ('{"a":NaN}', "not_json"),
     ('  {"user_id":"x\\u003cy"}', None),
+    ('{"user_id":{"a":1,"a":2}}', "bad_type"),
+    ('{"user_id":"a","timestamp":{"a":1,"a":2}}', "bad_timestamp"),
+    ('{"user_id":7,"timestamp":{"a":1,"a":2}}', "bad_type"),
+    ('{"other":{"a":1,"a":2},"user_id":"a"}', None),
+    ('{"user_id":[{"a":1,"a":2}],"user_id":"a"}', "duplicate_key"),
+    ('{"user_id":{"a":1,"a":2}', "not_json"),
+    ('{"user_id":"a","timestamp":"2025-10-06T01:06:20+23:59"}', None),
+    ('{"user_id":"a","timestamp":"2025-10-06T01:06:20-24:00"}', "bad_timestamp"),
+    ('{"user_id":"a","timestamp":"2025-10-06T01:06:20+00:60"}', "bad_timestamp"),
+    ('{"user_id":"a","video_id":"b","owner_id":"c"}', None),
+    ('{"user_id":"a","video_id":"b","owner_id":"c","timestamp":""}', "bad_timestamp"),
+    ('{"user_id":"a","video_id":"b","owner_id":"c\\x"}', "not_json"),
+    ('{"user_id":"a","video_id":"b","owner_id":"c\tc"}', "not_json"),
+    ('{"user_id":"a","video_id":"b","owner_id":"c",}', "not_json"),
 ]
 
 
@@ -104,6 +118,15 @@ def test_encode_then_decode_is_lossless(spark):
     assert sorted(bytes(r.key) for r in back) == sorted(i[::-1].encode() for i in ids)
 
 
+def test_every_zone_offset_is_taken_off(spark):
+    offsets = [f"{sign}{h:02}:{m:02}" for sign in "+-" for h in (0, 5, 14, 18, 19, 23) for m in (0, 30, 59)]
+    rows = [(None, f'{{"user_id":"u","video_id":"v","owner_id":"o","timestamp":"2024-08-01T12:30:15.123456789{x}"}}'.encode(), x, 0, 0)
+            for x in offsets]
+    got = {r.topic: r.event_time for r in decode.classify_records(spark.createDataFrame(rows, RECORD_ENVELOPE)).collect()}
+    local = dt.datetime(2024, 8, 1, 12, 30, 15, 123456)
+    assert got == {x: local - int(x[0] + "1") * dt.timedelta(hours=int(x[1:3]), minutes=int(x[4:])) for x in offsets}
+
+
 def test_copies_of_a_message_decode_once(spark):
     value = b'{"user_id":"u","video_id":"v","owner_id":"o"}'
     rows = [(None, value, "t", 0, 5)] * 3 + [(None, value, "t", 1, 5)]

@@ -3,6 +3,8 @@
 A payload is JSON text holding the four view fields ``user_id``, ``video_id``, ``owner_id`` and
 ``timestamp``. Everything here is a built-in Spark expression, so decoding stays inside the JVM:
 
+* nearly all payloads are just the four fields as strings, in order; one regular expression proves
+  that, and a plain ``from_json`` then decodes them. Only the others take the steps below;
 * ``from_json`` with a variant-typed schema and strict reader options tells malformed text from
   valid text and keeps each field's JSON type, so a number is never mistaken for a string;
 * ``try_parse_json`` recognises valid JSON that is not an object;
@@ -28,6 +30,8 @@ BAD_TYPE = "bad_type"
 BAD_TIMESTAMP = "bad_timestamp"
 REASONS = (NOT_JSON, NOT_OBJECT, DUPLICATE_KEY, BAD_TYPE, BAD_TIMESTAMP)
 
+TEXT_SCHEMA = "user_id string, video_id string, owner_id string, timestamp string, _corrupt_record string"
+IDS_SCHEMA = "user_id variant, video_id variant, owner_id variant, _corrupt_record string"
 PAYLOAD_SCHEMA = ("user_id variant, video_id variant, owner_id variant, timestamp variant, "
                   "_corrupt_record string")
 
@@ -41,7 +45,7 @@ STRICT_JSON_OPTIONS = {
 
 # RFC 3339 date-time with a mandatory zone offset and any number of fraction digits.
 RFC3339_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-                   r"([Zz]|[+-][0-9]{2}:[0-9]{2})\z")
+                   r"([Zz]|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z")
 
 _JSON_SPACE = "[ \\t\\n\\r]"
 # A JSON string literal; possessive quantifiers keep long ids from exhausting the regex stack.
@@ -51,6 +55,18 @@ _SCALAR = r'^(""|null|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?)
 _LEADING_SCALAR = (r'^[ \t\n\r]*(-?(0|[1-9][0-9]*)|true|false|null|'
                    r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")')
 
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_FIELD = r"""[ \t\n\r]*+"%s"[ \t\n\r]*+:[ \t\n\r]*+""" + _VALID_STRING + r"[ \t\n\r]*+"
+# An object of the ids and perhaps a timestamp, all strings, in the order the ingest service writes them.
+PLAIN_PAYLOAD = (r"^[ \t\n\r]*+\{" + ",".join(_FIELD % name for name in ID_FIELDS)
+                 + "(?:," + _FIELD % "timestamp" + r")?+\}[ \t\n\r]*+\z")
+
+
+def parse_plain(text: Column) -> Column:
+    """The four fields of a plain payload as strings; null if ``text`` is not one."""
+    plain = F.is_valid_utf8(text) & text.rlike(PLAIN_PAYLOAD)
+    return F.when(plain, F.from_json(text, TEXT_SCHEMA, STRICT_JSON_OPTIONS))
+
 
 def parse_payload(text: Column) -> Column:
     """Strictly parse ``text`` into a struct of four variant fields plus ``_corrupt_record``."""
@@ -58,8 +74,16 @@ def parse_payload(text: Column) -> Column:
 
 
 def rfc3339_to_timestamp(text: Column) -> Column:
-    """The instant an RFC 3339 string names, cut to microseconds; null if it is not one."""
-    return F.when(text.rlike(RFC3339_PATTERN), F.upper(text).try_cast("timestamp"))
+    """The instant an RFC 3339 string names, cut to microseconds; null if it is not one.
+
+    A cast takes offsets up to 18 hours only; for others the local time is read and the offset taken off.
+    """
+    zone = F.right(text, F.lit(6))
+    local = F.concat(F.upper(F.substr(text, F.lit(1), F.length(text) - 6)), F.lit("Z")).try_cast("timestamp")
+    minutes = F.substr(zone, F.lit(2), F.lit(2)).cast("int") * 60 + F.substr(zone, F.lit(5), F.lit(2)).cast("int")
+    offset = F.when(zone.startswith("-"), -minutes).otherwise(minutes).cast("long") * 60_000_000
+    shifted = F.when(zone.rlike("^[+-]"), F.timestamp_micros(F.unix_micros(local) - offset))
+    return F.when(text.rlike(RFC3339_PATTERN), F.coalesce(F.upper(text).try_cast("timestamp"), shifted))
 
 
 def _json_type(field: Column) -> Column:
@@ -129,6 +153,11 @@ def payload_facts(text: Column, parsed: Column, whole_value: bool) -> dict[str,
     }
 
 
+def _bad_ids(parsed: Column) -> Column:
+    return ~(_is_string_or_null(parsed["user_id"]) & _is_string_or_null(parsed["video_id"])
+             & _is_string_or_null(parsed["owner_id"]))
+
+
 def payload_reason(text: Column, parsed: Column, whole: Column, ts_kind: Column,
                    ts_value: Column) -> Column:
     """The first rule that JSON payload ``text`` breaks, or null when it is accepted.
@@ -142,16 +171,22 @@ def payload_reason(text: Column, parsed: Column, whole: Column, ts_kind: Column,
     leading_value = (F.when(text.rlike(f"^{_JSON_SPACE}*\\["), F.try_parse_json(text).isNotNull())
                      .otherwise(text.rlike(_LEADING_SCALAR)))
     keys = F.json_object_keys(text)
+    # A variant can't hold an object that repeats a key. Such a value of a field is valid JSON all the
+    # same, and of the wrong type.
+    unread = parsed.isNull() | parsed["_corrupt_record"].isNotNull()
+    malformed = F.from_json(text, TEXT_SCHEMA, STRICT_JSON_OPTIONS)["_corrupt_record"].isNotNull()
+    ids = F.from_json(text, IDS_SCHEMA, STRICT_JSON_OPTIONS)
 
     return (
         F.when(text.isNull() | ~F.is_valid_utf8(text), F.lit(NOT_JSON))
         .when(~starts_object,
               F.when(leading_value & whole, F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON)))
-        .when(parsed.isNull() | parsed["_corrupt_record"].isNotNull(), F.lit(NOT_JSON))
+        .when(unread & malformed, F.lit(NOT_JSON))
         .when(~whole, F.lit(NOT_JSON))
         .when(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(DUPLICATE_KEY))
-        .when(~(_is_string_or_null(parsed["user_id"]) & _is_string_or_null(parsed["video_id"])
-                & _is_string_or_null(parsed["owner_id"])), F.lit(BAD_TYPE))
+        .when(unread, F.when(ids["_corrupt_record"].isNotNull() | _bad_ids(ids), F.lit(BAD_TYPE))
+              .otherwise(F.lit(BAD_TIMESTAMP)))
+        .when(_bad_ids(parsed), F.lit(BAD_TYPE))
         .when(ts_kind.isNotNull() & (ts_kind != "VOID") & ts_value.isNull(), F.lit(BAD_TIMESTAMP))
     )
 
@@ -167,3 +202,27 @@ def payload_fields(parsed: Column, reason: Column, ts_value: Column) -> dict[str
             F.try_variant_get(parsed[name], "$", "string"), F.lit("")))
     out["event_time"] = F.when(reason.isNull(), ts_value)
     return out
+
+
+def decode_plain(plain: Column, at: Column) -> Column:
+    """``reason``, ids and ``event_time`` of ``parse_plain``, as a struct; ``at`` is the instant its timestamp names."""
+    reason = F.when(plain["timestamp"].isNotNull() & at.isNull(), F.lit(BAD_TIMESTAMP))
+    return F.struct(reason.alias("reason"), *(F.when(reason.isNull(), plain[name]).alias(name) for name in ID_FIELDS),
+                    at.alias("event_time"))
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once per row and only where the result is needed."""
+    return F.transform(F.array(value), use)[0]
+
+
+def decode_any(text: Column, whole_value: bool) -> Column:
+    """``reason``, ids and ``event_time`` of any payload, by all rules, as a struct."""
+    def judge(parsed: Column) -> Column:
+        facts = F.struct(*(c.alias(n) for n, c in payload_facts(text, parsed, whole_value).items()))
+        return _with(facts, lambda f: _with(
+            payload_reason(text, parsed, f["_whole"], f["_ts_kind"], f["_ts"]),
+            lambda reason: F.struct(reason.alias("reason"), *(
+                c.alias(n) for n, c in payload_fields(parsed, reason, f["_ts"]).items()))))
+
+    return _with(parse_payload(text), judge)

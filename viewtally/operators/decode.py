@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.payload import (
-    ID_FIELDS, parse_payload, payload_facts, payload_fields, payload_reason,
+    ID_FIELDS, decode_any, decode_plain, parse_plain, rfc3339_to_timestamp,
 )
 from viewtally.functions.timefmt import event_time_text
 from viewtally.schemas import MESSAGE_ID
@@ -37,16 +37,12 @@ def classify_payload(df: DataFrame, text, whole_value: bool, keep: tuple[str, ..
     exactly one JSON value. The parse and the rule checks each run once per row, where the data
     lies: nothing is shuffled.
     """
-    keep = list(keep)
-    staged = df.select(*keep, text.alias("_text"))
-    parsed = _bind(staged, keep + ["_text"], _payload=parse_payload(F.col("_text")))
-    facts = _bind(parsed, keep + ["_text", "_payload"],
-                  **payload_facts(F.col("_text"), F.col("_payload"), whole_value))
-    checked = _bind(facts, keep + ["_payload", "_ts"],
-                    reason=payload_reason(F.col("_text"), F.col("_payload"), F.col("_whole"),
-                                          F.col("_ts_kind"), F.col("_ts")))
-    fields = payload_fields(F.col("_payload"), F.col("reason"), F.col("_ts"))
-    return checked.select(*keep, "reason", *[c.alias(n) for n, c in fields.items()])
+    keep, fields = list(keep), ("reason", *ID_FIELDS, "event_time")
+    staged = _bind(df.select(*keep, text.alias("_text")), keep + ["_text"], _plain=parse_plain(F.col("_text")))
+    staged = _bind(staged, keep + ["_text", "_plain"], _at=rfc3339_to_timestamp(F.col("_plain.timestamp")))
+    plain = F.col("_plain").isNotNull() & F.col("_plain._corrupt_record").isNull()
+    row = F.when(plain, decode_plain(F.col("_plain"), F.col("_at"))).otherwise(decode_any(F.col("_text"), whole_value))
+    return _bind(staged, keep, _row=row).select(*keep, *(F.col("_row")[n].alias(n) for n in fields))
 
 
 def classify_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
