@@ -57,3 +57,16 @@ def test_counts_aggregate_partially_before_shuffling(spark, small_tables):
 def test_all_time_top_is_a_bounded_sort(spark, small_tables):
     plan = _plan(ranking.get_top_k_all_time(spark, small_tables))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_sliding_copies_never_cross_a_shuffle(spark, small_tables):
+    """Counts are copied over windows (Generate) only after the last exchange."""
+    plan = counting.sliding_hour_view_counts(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    copies = plan.index("Generate explode(")
+    assert "Exchange" not in plan[:copies] and "Exchange" in plan[copies:]
+
+
+def test_trailing_top_filters_before_the_shuffle(spark, small_tables):
+    plan = ranking.get_top_k_trailing_as_of(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.rindex("Exchange"):]
+    assert "2025-10-19 12:34:00" in below

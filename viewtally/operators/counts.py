@@ -2,8 +2,8 @@
 
 Every count is a ``groupBy`` whose partial aggregation runs before the shuffle, so a hot video
 costs one partial row per task, not one shuffled row per view. Sliding windows first count per
-slide step (minute or hour) and then spread each step's count over the windows that hold it,
-which copies counts, not views.
+slide step (minute or hour), gather these counts by video and then spread each over the windows that
+hold it, which copies counts, not views, and after the last shuffle.
 """
 
 from __future__ import annotations
@@ -50,7 +50,8 @@ def sliding_counts(views: DataFrame, size: str, slide: str, time_col: str = "eve
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
     steps = size_us // slide_us
-    per_step = tumbling_counts(views, slide, time_col, key)
+    # Gathered by video, the counts of all steps meet where they are spread: the copies never move.
+    per_step = tumbling_counts(views, slide, time_col, key).repartition(F.col(key))
     spread = per_step.select(
         F.col(key), "view_count",
         F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("_back"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.timefmt import board_key, floor_period, period_length_us, window_key
-from viewtally.operators import counts, decode, ranking
+from viewtally.operators import counts, decode, headline, ranking
 from viewtally.plans import counting
 from viewtally.plans.counting import (
     DAILY_COUNTS_FROM_HOURLY_SQL, DAILY_VIEW_COUNTS_SQL, HOURLY_VIEW_COUNTS_SQL,
@@ -32,10 +32,6 @@ def _hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "hourly_views")
 
 
-def _by_window(df: DataFrame, k: int = K) -> DataFrame:
-    return ranking.top_k_per_window(df, k).select(*PERIOD_TOP_COLUMNS)
-
-
 def _ties_by_window(df: DataFrame, k: int = K) -> DataFrame:
     kept = ranking.top_k_with_ties(df, k)
     return kept.select("video_id", "start_time", "end_time", "view_count")
@@ -77,36 +73,41 @@ def boards_from_hourly(hourly: DataFrame) -> DataFrame:
         "video_id", F.col("view_count").alias("score"))
 
 
+def _top_k(spark: SparkSession, tables_dir: str, period: str, sliding: bool = False) -> DataFrame:
+    records = read_table(spark, tables_dir, "view_records")
+    timed = period != "all_time"
+    views = decode.counted_views(records, require_time=timed, columns=("video_id", "event_time") if timed else ("video_id",))
+    return headline.get_top_k(views, K, period, sliding)
+
+
 def get_top_k_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three videos of every UTC minute, at most three rows per minute."""
-    return _by_window(counting.minute_view_counts(spark, tables_dir))
+    return _top_k(spark, tables_dir, "minute").select(*PERIOD_TOP_COLUMNS)
 
 
 def get_top_k_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three videos of every UTC hour, ties broken by id."""
-    return _by_window(counting.hourly_view_counts(spark, tables_dir))
+    return _top_k(spark, tables_dir, "hour").select(*PERIOD_TOP_COLUMNS)
 
 
 def get_top_k_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three videos of every UTC day, ranked on the day's own counts."""
-    return _by_window(counting.daily_view_counts(spark, tables_dir))
+    return _top_k(spark, tables_dir, "day").select(*PERIOD_TOP_COLUMNS)
 
 
 def get_top_k_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three videos of every UTC week starting Monday."""
-    return _by_window(counting.weekly_view_counts(spark, tables_dir))
+    return _top_k(spark, tables_dir, "week").select(*PERIOD_TOP_COLUMNS)
 
 
 def get_top_k_sliding_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three videos of every one-hour window sliding by one minute."""
-    return _by_window(counting.sliding_hour_view_counts(spark, tables_dir))
+    return _top_k(spark, tables_dir, "hour", sliding=True).select(*PERIOD_TOP_COLUMNS)
 
 
 def get_top_k_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three videos over all time, views without an event time included."""
-    totals = counting.total_view_counts(spark, tables_dir)
-    ranked = ranking.top_k(totals, K, [F.col("views_count").desc(), F.col("video_id").asc()])
-    return ranked.select("position", "video_id", "views_count")
+    return _top_k(spark, tables_dir, "all_time").select("position", "video_id", F.col("view_count").alias("views_count"))
 
 
 def _top_per_period(views: DataFrame, periods: list[tuple[str, object]]) -> DataFrame:
@@ -147,7 +148,9 @@ def get_top_k_trailing_as_of(spark: SparkSession, tables_dir: str,
     t = F.col("event_time")
     periods = [(p, (t >= F.timestamp_micros(F.unix_micros(m) - F.lit(period_length_us(p))))
                 & (t < m)) for p in HEADLINE_PERIODS]
-    return _top_per_period(views, periods)
+    # One day holds all three periods; older views drop out before they are shuffled.
+    longest = F.timestamp_micros(F.unix_micros(m) - F.lit(max(map(period_length_us, HEADLINE_PERIODS))))
+    return _top_per_period(views.where((t >= longest) & (t < m)), periods)
 
 
 def most_viewed_videos(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
