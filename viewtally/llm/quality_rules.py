@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-SAMPLE_DOCS = 2000
+SAMPLE_DOCS, SAMPLE_CHARS = 2000, 20_000
 
 RULES = {
     # Name: a condition that good text meets, over the columns of ``measures``.
@@ -56,12 +56,15 @@ def measures(docs: DataFrame) -> DataFrame:
                   0L, (n, words) -> n + words)""").alias("n_repeat_words"))
 
 
-def order_rules(measured: DataFrame, rules: dict[str, str], sample_docs: int = SAMPLE_DOCS) -> list[str]:
+def order_rules(docs: DataFrame, rules: dict[str, str], sample_docs: int = SAMPLE_DOCS) -> list[str]:
     """Names of the rules, the most rejections per second of work first.
 
-    The estimates only steer the order, so the first ``sample_docs`` rows are sample enough.
+    The estimates only steer the order, so the first ``sample_docs`` documents of usual length are
+    sample enough. They are taken before anything is measured: Spark reads one partition, and more
+    only if that has too few.
     """
-    sample = measured.limit(sample_docs).persist()
+    short = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
+    sample = measures(docs.sparkSession.createDataFrame(short.take(sample_docs), short.schema)).persist()
 
     def run(*rejected: Column) -> tuple[float, int]:
         started = time.perf_counter()
@@ -90,6 +93,6 @@ def judge(docs: DataFrame, rules: dict[str, str] = RULES, min_words: int = 50,
     measured = measures(docs)
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words"))
     kept = F.when(failed, False)
-    for name in order_rules(measured, rules):
+    for name in order_rules(docs, rules):
         kept = kept.when(~F.expr(rules[name]), False)
     return measured.select("*", failed.alias("base_failed"), kept.otherwise(True).alias("kept"))
