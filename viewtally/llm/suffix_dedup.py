@@ -10,7 +10,8 @@ that remembers how much each head shares with the last suffix taken, and compare
 after. Suffixes that share an anchor arrive together and show which strings repeat.
 
 Anchors that occur very often would bring too many suffixes to one task. The strings around them go
-by hashes of their own instead, the first of each from every batch, so they spread over all tasks.
+by 128-bit hashes of their own instead, the first of each from every batch, so they spread over all tasks
+and even a line that starts every text leaves one row a batch. Later ones in a batch are known repeats.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ HASHES_BYTES = 64 << 20  # text whose anchor hashes are compared in one task
 MANY = 10_000  # occurrences of an anchor whose suffixes still meet in one task
 SPOT = np.dtype([("doc", "<i8"), ("text", "<i8"), ("at", "<i8"), ("after", "u1"), ("before", "u1")])
 
-_STEP = 0xD6E8FEB86659FD93
+_STEP, _OTHER_STEP = 0xD6E8FEB86659FD93, 0xA3EC647659359ACD
 _BYTES = mix(np.arange(256, dtype=np.uint64))
 
 
@@ -137,24 +138,26 @@ def repeated_anchors(value: np.ndarray, buckets: int, elsewhere: list[dict]) ->
 
 def strings_around(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, marks: np.ndarray,
                    at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(hash, doc, text, start, end) of the strings that hold one of the anchors ``at``.
+    """(known, two hashes, doc, text, start, end) of the strings that hold one of the anchors ``at``.
 
-    The first of each comes alone. Strings that repeat within the batch come as whole spans, with
-    the hash of the first string in them.
+    The first of each comes alone. Strings that repeat within the batch come as whole spans, known to be
+    repeats, and with hashes that spread them.
     """
     row = np.searchsorted(offsets, at, "right") - 1
     low, high = np.maximum(offsets[row], at - BEFORE), np.minimum(offsets[row + 1] - LENGTH, at)
     low, high = low[low <= high], high[low <= high]
     cover = np.bincount(low, minlength=len(data) + 1) - np.bincount(high + 1, minlength=len(data) + 1)
     start = np.flatnonzero(np.cumsum(cover) > 0)
-    value = np.zeros(len(start), np.uint64)
+    value, check = np.zeros((2, len(start)), np.uint64)
     for i in range(LENGTH):
-        value = value * np.uint64(_STEP) + _BYTES[data[start + i]]
-    value = mix(value).view(np.int64)
+        byte = _BYTES[data[start + i]]
+        value = value * np.uint64(_STEP) + byte
+        check = check * np.uint64(_OTHER_STEP) + byte
+    value, check = mix(value).view(np.int64), mix(check).view(np.int64)
     row = np.searchsorted(offsets, start, "right") - 1
     doc, text, place = docs[row], marks[row], start - offsets[row]
-    order = np.lexsort((place, text, doc, value))
-    new = np.diff(value[order], prepend=0) != 0
+    order = np.lexsort((place, text, doc, check, value))
+    new = (np.diff(value[order], prepend=0) != 0) | (np.diff(check[order], prepend=0) != 0)
     new[:1] = True
     lead = np.empty(len(order), np.int64)
     lead[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
@@ -165,7 +168,9 @@ def strings_around(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, mark
     ends = np.append(begins[1:], len(again))[:len(begins)] - 1
     chosen = np.concatenate([np.flatnonzero(first), again[begins]])
     last = np.concatenate([place[first], place[again[ends]]])
-    return value[chosen], doc[chosen], text[chosen], place[chosen], last + LENGTH
+    known = np.arange(len(chosen)) >= first.sum()
+    spread = mix(doc[chosen].view(np.uint64) ^ mix(place[chosen].astype(np.uint64))).view(np.int64)
+    return (known, np.where(known, spread, value[chosen]), check[chosen], doc[chosen], text[chosen], place[chosen], last + LENGTH)
 
 
 def sorted_run(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, marks: np.ndarray, at: np.ndarray,
@@ -360,13 +365,14 @@ def remove_repeated_strings(docs: DataFrame, many: int = MANY) -> DataFrame:
                 at, value = anchors(b.data, b.offsets)
                 _, often = repeated_anchors(value, hash_buckets, own.as_py())
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in strings_around(b.data, b.offsets, b.docs, b.marks, at[often])],
-                                                 ["string", "doc", "mark", "start", "end"])
+                                                 ["known", "string", "check", "doc", "mark", "start", "end"])
 
     place = F.struct("doc", "mark", "start")
     # Both passes read the same join, so that texts are shuffled for it once.
     answered = stored.join(elsewhere, "batch", "left")
-    frequent = (answered.mapInArrow(strings, "string long, doc long, mark long, start long, end long")
-                .withColumn("first", F.min(place).over(Window.partitionBy("string"))).where(place > F.col("first"))
+    frequent = (answered.mapInArrow(strings, "known boolean, string long, check long, doc long, mark long, start long, end long")
+                .withColumn("first", F.min(place).over(Window.partitionBy("known", "string", "check")))
+                .where(F.col("known") | (place > F.col("first")))
                 .select("doc", "mark", "start", "end"))
     spans = staged(answered.mapInArrow(runs, "bucket long, suffixes binary, places binary, found binary").groupBy("bucket")
                    .applyInArrow(_merge, "doc long, mark long, start long, end long").unionByName(frequent), "repeated-spans")
