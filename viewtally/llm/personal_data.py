@@ -25,10 +25,11 @@ _DIGITS = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _SECRET = re.compile(r"(?:AKIA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,})(?![A-Za-z0-9])")
-IBAN_COUNTRIES = ("AT", "BE", "CH", "CZ", "DE", "DK", "ES", "FI", "FR", "GB", "IE", "IT", "LU", "NL", "NO",
-                  "PL", "PT", "SE")
+# Characters of an account number by country.
+IBAN_LENGTHS = {"AT": 20, "BE": 16, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27, "GB": 22, "IE": 22,
+                "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "SE": 24}
+_IBANS = {country: re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){%d}(?![A-Za-z0-9])" % (n - 4)) for country, n in IBAN_LENGTHS.items()}
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 
 
@@ -36,7 +37,7 @@ def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for cue, kind in (("@", "email"), ("+", "phone"), ("://", "url_login"), ("AKIA", "secret"), ("ghp_", "secret"),
                       ("sk-", "secret"), *((str(d), "digit") for d in range(10)),
-                      *((country + str(d), "iban") for country in IBAN_COUNTRIES for d in range(10))):
+                      *((country + str(d), "iban") for country in IBAN_LENGTHS for d in range(10))):
         found.add_word(cue, (kind, len(cue)))
     found.make_automaton()
     return found
@@ -51,7 +52,7 @@ def luhn(digits: str) -> bool:
 def iban_valid(text: str) -> bool:
     """Whether the check digits of an account number hold."""
     plain = text.replace(" ", "")
-    return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
 def _local_part(text: str, low: int, at: int) -> int:
@@ -100,7 +101,7 @@ def personal_spans(text: str | None, automaton: ahocorasick.Automaton) -> list[t
                 if m := _LOGIN.match(text, at):
                     add(kind, at + 3, m.end(), True)
             elif kind == "iban":
-                if (m := _IBAN.match(text, at)) and not text[at - 1:at].isalnum():
+                if (m := _IBANS[text[at:at + 2]].match(text, at)) and not text[at - 1:at].isalnum():
                     add(kind, at, m.end(), iban_valid(m[0]))
             elif (m := _SECRET.match(text, at)) and not text[at - 1:at].isalnum():
                 add(kind, at, m.end(), True)
