@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.llm.staging import staged
+from viewtally.sources.delta_log import finished_numbers
 
 SLOTS = 16_384
 MAP = "virtual_slot int, shard int, first_place long, rows long, bytes long"
@@ -90,9 +91,7 @@ def store_map(new: DataFrame, folder: str) -> int:
 
 
 def latest_version(spark: SparkSession, folder: str) -> int | None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/version=*/_SUCCESS")
-    stored = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return max((int(x.getPath().getParent().getName().split("=")[1]) for x in stored or ()), default=None)
+    return max(finished_numbers(spark, folder, "version"), default=None)
 
 
 def read_map(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
