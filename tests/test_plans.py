@@ -66,6 +66,15 @@ def test_sliding_copies_never_cross_a_shuffle(spark, small_tables):
     assert "Exchange" not in plan[:copies] and "Exchange" in plan[copies:]
 
 
+@pytest.mark.parametrize("report", [
+    counting.sliding_hour_view_counts,
+], ids=lambda f: f.__name__)
+def test_window_rows_are_written_out_last(spark, small_tables, report):
+    """Nothing gathers, sorts or adds up the rows of single windows."""
+    plan = report(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Aggregate|Sort|Exchange", plan[:plan.index("Generate explode(")])
+
+
 def test_trailing_top_filters_before_the_shuffle(spark, small_tables):
     plan = ranking.get_top_k_trailing_as_of(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
     below = plan[plan.rindex("Exchange"):]

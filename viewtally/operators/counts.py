@@ -2,13 +2,14 @@
 
 Every count is a ``groupBy`` whose partial aggregation runs before the shuffle, so a hot video
 costs one partial row per task, not one shuffled row per view. Sliding windows first count per
-slide step (minute or hour), gather these counts by video and then spread each over the windows that
-hold it, which copies counts, not views, and after the last shuffle.
+slide step (minute or hour) and gather these counts by video. A running sum over the steps where views
+enter and leave gives runs of windows with one count, which are written out last: nothing is
+aggregated or sorted once there is a row for every window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.timefmt import (
@@ -39,30 +40,50 @@ def total_counts(views: DataFrame, key: str = "video_id", name: str = "views_cou
     return views.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def sliding_counts(views: DataFrame, size: str, slide: str, time_col: str = "event_time",
-                   key: str = "video_id") -> DataFrame:
-    """Views per ``key`` over windows of length ``size`` starting at every whole ``slide``.
+def sliding_runs(views: DataFrame, size: str, slide: str, time_col: str = "event_time",
+                 key: str = "video_id") -> DataFrame:
+    """Sliding counts as runs of windows: <key>, view_count, first_us and end_us.
 
-    A view at time t belongs to the size/slide windows [s, s + size) with s <= t < s + size.
-    ``size`` must be a whole number of ``slide`` periods (for example hour by minute, day by hour).
+    Every window that starts at a whole ``slide`` from ``first_us`` to before ``end_us`` (UTC
+    microseconds) holds ``view_count`` views of the key. A run is at most ``size`` long. Windows
+    without views are in no run.
     """
     size_us, slide_us = period_length_us(size), period_length_us(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
-    steps = size_us // slide_us
-    # Gathered by video, the counts of all steps meet where they are spread: the copies never move.
     per_step = tumbling_counts(views, slide, time_col, key).repartition(F.col(key))
-    spread = per_step.select(
-        F.col(key), "view_count",
-        F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("_back"),
-        F.unix_micros("start_time").alias("_step_us"))
-    starts = F.timestamp_micros(F.col("_step_us") - F.col("_back").cast("long") * F.lit(slide_us))
-    summed = (spread.groupBy(starts.alias("start_time"), F.col(key))
-              .agg(F.sum("view_count").alias("view_count")))
-    return summed.select("start_time", add_micros(F.col("start_time"), size_us).alias("end_time"),
+    step = F.unix_micros("start_time")
+    enter = F.struct((step - F.lit(size_us - slide_us)).alias("at"), F.col("view_count").alias("change"))
+    leave = F.struct((step + F.lit(slide_us)).alias("at"), (-F.col("view_count")).alias("change"))
+    changes = per_step.select(key, F.inline(F.array(enter, leave)))
+    in_order = Window.partitionBy(key).orderBy("at")
+    # Of several changes at one step the last has the whole sum; the others' runs are empty.
+    runs = changes.select(
+        key, F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("view_count"),
+        F.col("at").alias("first_us"), F.lead("at").over(in_order).alias("end_us"))
+    return runs.where((F.col("view_count") > 0) & (F.col("end_us") > F.col("first_us")))
+
+
+def windows_of_runs(runs: DataFrame, size: str, slide: str, key: str = "video_id") -> DataFrame:
+    """A row for every window of ``sliding_runs``: start_time, end_time, <key>, view_count."""
+    slide_us = F.lit(period_length_us(slide))
+    starts = F.sequence(F.col("first_us"), F.col("end_us") - slide_us, slide_us)
+    spread = runs.select(F.explode(starts).alias("_start_us"), key, "view_count")
+    start = F.timestamp_micros("_start_us")
+    return spread.select(start.alias("start_time"), add_micros(start, period_length_us(size)).alias("end_time"),
                          key, "view_count")
 
 
+def sliding_counts(views: DataFrame, size: str, slide: str, time_col: str = "event_time",
+                   key: str = "video_id") -> DataFrame:
+    """Views per ``key`` over windows of length ``size`` starting at every whole ``slide``.
+
+    A view at time t belongs to the size/slide windows [s, s + size) with s <= t < s + size.
+    ``size`` must be a whole number of ``slide`` periods (for example hour by minute, day by hour).
+    """
+    return windows_of_runs(sliding_runs(views, size, slide, time_col, key), size, slide, key)
+
+
 def sum_window_counts(counts: DataFrame, period: str | None = None, key: str = "video_id",
                       value: str = "view_count") -> DataFrame:
     """Sum already-counted views per window and ``key``.
