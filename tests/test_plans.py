@@ -68,6 +68,7 @@ def test_sliding_copies_never_cross_a_shuffle(spark, small_tables):
 
 @pytest.mark.parametrize("report", [
     counting.sliding_hour_view_counts,
+    counting.sliding_day_view_counts,
 ], ids=lambda f: f.__name__)
 def test_window_rows_are_written_out_last(spark, small_tables, report):
     """Nothing gathers, sorts or adds up the rows of single windows."""
