@@ -46,12 +46,37 @@ def get_top_k(views: DataFrame, k: int = 3, period: str = "hour", sliding: bool
     if sliding:
         if period not in SLIDES:
             raise ValueError(f"no sliding form for {period!r}")
-        windows = counts.sliding_counts(views, period, SLIDES[period], time_col)
+        runs = counts.sliding_runs(views, period, SLIDES[period], time_col)
+        windows = counts.windows_of_runs(_contenders(runs, k, period, SLIDES[period], order, ties), period, SLIDES[period])
     else:
         windows = counts.tumbling_counts(views, period, time_col)
     return _rank(windows, k, order, ("start_time", "end_time"), ties)
 
 
+def _contenders(runs: DataFrame, k: int, size: str, slide: str, order, ties: bool) -> DataFrame:
+    """The runs of ``counts.sliding_runs`` that can reach the top ``k`` of a window, cut at whole ``size`` periods.
+
+    A video with views in every window of a period has at least its lowest count in each. The k-th
+    best of these lowest counts is a bar that k videos meet in all windows of the period, so what is
+    below it is in no top k. Periods with fewer than k such videos keep every run.
+    """
+    size_us, slide_us = period_length_us(size), period_length_us(slide)
+    period_of = lambda us: us - F.pmod(us, F.lit(size_us))
+    periods = F.sequence(period_of(F.col("first_us")), period_of(F.col("end_us") - F.lit(slide_us)), F.lit(size_us))
+    cut = runs.select("*", F.explode(periods).alias("period_us")).select(
+        "period_us", "video_id", "view_count", F.greatest("first_us", "period_us").alias("first_us"),
+        F.least("end_us", F.col("period_us") + F.lit(size_us)).alias("end_us"))
+    lowest = (cut.groupBy("video_id", "period_us")
+              .agg(F.min("view_count").alias("view_count"), F.sum(F.col("end_us") - F.col("first_us")).alias("covered"))
+              .where(F.col("covered") == size_us))
+    bar = (ranking.top_k(lowest, k, order, ("period_us",)).where(F.col("position") == k)
+           .select("period_us", F.col("view_count").alias("bar"), F.col("video_id").alias("bar_id")))
+    level = F.lit(True) if ties else F.col("video_id").isNull() | (F.col("video_id") <= F.col("bar_id"))
+    reaches = F.col("bar").isNull() | (F.col("view_count") > F.col("bar")) | ((F.col("view_count") == F.col("bar")) & level)
+    # One row for each period of the log.
+    return cut.join(F.broadcast(bar), "period_us", "left").where(reaches).select("video_id", "view_count", "first_us", "end_us")
+
+
 def _rank(df: DataFrame, k: int, order, by, ties: bool) -> DataFrame:
     if ties:
         return ranking.top_k_with_ties(df, k, by) if by else _global_ties(df, k)
