@@ -225,6 +225,27 @@ def test_word_probabilities_add_up_in_any_case(spark, monkeypatch):
     assert math.isclose(sum(shares), maxent.OWN_CLASS + 1, rel_tol=1e-6)
 
 
+def test_context_chooses_the_word_within_its_class(spark):
+    """Of words that share a class and are equally frequent, the one that usually follows is likelier."""
+    pairs = [(f"{a}o", f"{a}{b}ts") for a in "bdfgk" for b in "aeiou"]
+    text = lambda i: " ".join(x for k in range(200) for x in (f"w{k % 12}", *pairs[(i + 7 * k) % len(pairs)], f"w{i % 12}"))
+    asked = [(1000 + i, f"w1 {a} {pairs[(i + shift) % len(pairs)][1]} w2") for shift in (0, 5) for i, (a, _) in enumerate(pairs[:5], 50 * shift)]
+    docs = spark.createDataFrame([(i, text(i)) for i in range(100)] + asked, "doc_id long, text string").coalesce(1)
+    score = {x.doc_id: x.score for x in maxent.language_scores(docs, F.col("doc_id") >= 1000).collect()}
+    assert all(score[1000 + i] > score[1250 + i] + 0.5 for i in range(5))
+
+
+def test_words_of_a_class_share_all_of_it_in_every_context():
+    kind, r = np.arange(2000) % maxent.CLASSES, np.random.default_rng(5)
+    ways = maxent.word_ways(kind, r.integers(1, 1000, len(kind)), np.full(maxent.CLASSES, 50))
+    weights = r.normal(size=1 << 19).astype(np.float32)
+    for own in range(maxent.OWN_CLASS + 1, maxent.CLASSES):
+        leaves = np.append(np.flatnonzero(kind == own), len(kind) + own)
+        for context in r.integers(0, 1 << 32, (3, len(maxent.BACK), 1), np.uint32):
+            logs = maxent.word_logs(ways, weights, np.repeat(context, len(leaves), 1), leaves)
+            assert math.isclose(np.exp(logs).sum(), 1, rel_tol=1e-4)
+
+
 def test_weight_rows_grow_with_the_corpus():
     assert [maxent.feature_bits(n) for n in (0, 10**6, 10**9, 10**15)] == [14, 14, 17, 20]
     weights, squares = np.zeros((1 << 17, maxent.CLASSES), np.float32), np.ones((1 << 17, maxent.CLASSES), np.float32)
