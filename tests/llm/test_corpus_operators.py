@@ -254,6 +254,28 @@ def test_weight_rows_grow_with_the_corpus():
     assert np.flatnonzero(weights.any(1)).tolist() == [1, 2, 70_000] and weights[70_000].argmax() == 4
 
 
+def test_rows_of_a_group_add_up_however_many_there_are():
+    r = np.random.default_rng(3)
+    x, sizes = r.normal(size=(500, maxent.CLASSES)).astype(np.float32), np.array([1, 3000, 2, 16, 17, 1, 256, 257])
+    order, group = r.integers(0, len(x), sizes.sum()), np.repeat(np.arange(len(sizes)), sizes)
+    want = np.zeros((len(sizes), maxent.CLASSES))
+    np.add.at(want, group, x[order])
+    assert np.allclose(maxent.group_sums(x, order, np.cumsum(sizes) - sizes), want, atol=1e-3)
+
+
+@pytest.mark.parametrize("bits", [10, 20])
+def test_a_step_moves_words_alike_whether_few_or_most_weights_are_hit(bits):
+    kind, r = np.arange(500) % maxent.CLASSES, np.random.default_rng(5)
+    ways = maxent.word_ways(kind, r.integers(1, 1000, len(kind)), np.full(maxent.CLASSES, 50))
+    context, leaf = r.integers(0, 1 << 32, (len(maxent.BACK), 5000), np.uint32), r.integers(0, len(kind), 5000)
+    weights, squares, push = np.zeros(1 << bits, np.float32), np.ones(1 << bits, np.float32), np.zeros(1 << bits, np.float32)
+    _, places, side, odds = maxent._turns(ways, weights, context, leaf)
+    want = sum(np.bincount(x, side / (1 + np.exp(odds)), 1 << bits) for x in places)
+    maxent.learn_words(ways, weights, squares, push, context, leaf)
+    assert np.allclose(weights, maxent.STEP * want / np.sqrt(1 + want ** 2), atol=1e-4)
+    assert np.allclose(squares, 1 + want ** 2, rtol=1e-3) and not push.any()
+
+
 def test_a_line_on_every_text_leaves_one_row_a_batch():
     """However many texts of a batch start with it, each of its strings is sent once under its own key."""
     head = (prose(1, 60)[:150] + "\n").encode()
