@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import math
+import pickle
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -263,6 +265,46 @@ def test_rows_of_a_group_add_up_however_many_there_are():
     assert np.allclose(maxent.group_sums(x, order, np.cumsum(sizes) - sizes), want, atol=1e-3)
 
 
+def test_words_are_learned_as_fast_from_trees_that_were_sent_to_a_task():
+    kind, r = np.arange(5000) % maxent.CLASSES, np.random.default_rng(5)
+    ways = maxent.word_ways(kind, r.integers(1, 1000, len(kind)), np.full(maxent.CLASSES, 50))
+    context, leaf = r.integers(0, 1 << 32, (len(maxent.BACK), 20_000), np.uint32), r.integers(0, len(kind), 20_000)
+    weights, squares, push = np.zeros(1 << 19, np.float32), np.ones(1 << 19, np.float32), np.zeros(1 << 19, np.float32)
+    sent, took = pickle.loads(pickle.dumps(ways)), {"here": [], "sent": []}
+    for _ in range(7):
+        for name, own in (("here", ways), ("sent", sent)):
+            began = time.process_time()
+            maxent.learn_words(own, weights, squares, push, context, leaf)
+            took[name].append(time.process_time() - began)
+    assert min(took["sent"]) < 2 * min(took["here"])
+
+
+def test_frequent_words_are_found_though_many_hashes_begin_alike():
+    r = np.random.default_rng(4)
+    near = np.uint64(7 << 60) + r.integers(0, 1000, 300).astype(np.uint64)
+    hashes = np.concatenate([near, r.integers(0, 1 << 64, 5000, np.uint64), np.array([0, (1 << 64) - 1], np.uint64)])
+    for known in (np.unique(hashes[::2]), np.unique(near[:100]), hashes[:1]):
+        at, found = maxent.look_up(known, maxent.slots_of(known), hashes)
+        assert at.tolist() == np.minimum(np.searchsorted(known, hashes), len(known) - 1).tolist()
+        assert found.tolist() == np.isin(hashes, known).tolist()
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 100_000])
+def test_rare_words_of_many_texts_make_one_item_for_each_bucket(buckets):
+    r = np.random.default_rng(6)
+    hashes, row, tail = r.integers(0, 500, 3000).astype(np.uint64), np.sort(r.integers(0, 90, 3000)), r.integers(0, 19, 3000)
+    ids, train = r.permutation(90) - 45, r.random(90) < 0.8
+    items = maxent.pack_by_bucket(hashes, tail, row, ids, train, buckets).to_pylist()
+    assert sorted(x["bucket"] for x in items) == sorted({int(x) % buckets for x in hashes})
+    got = []
+    for x in items:
+        own, n = np.frombuffer(x["ids"], np.int64), np.frombuffer(x["runs"], np.int32)
+        words, tails = np.frombuffer(x["words"], np.uint64), np.frombuffer(x["tails"], np.uint8)
+        assert len(set(own.tolist())) == len(own) and set((words % np.uint64(buckets)).tolist()) == {x["bucket"]}
+        got += zip(np.repeat(own, abs(n)).tolist(), np.repeat(n > 0, abs(n)).tolist(), words.tolist(), tails.tolist(), strict=True)
+    assert sorted(got) == sorted(zip(ids[row].tolist(), train[row].tolist(), hashes.tolist(), tail.tolist()))
+
+
 @pytest.mark.parametrize("bits", [10, 20])
 def test_a_step_moves_words_alike_whether_few_or_most_weights_are_hit(bits):
     kind, r = np.arange(500) % maxent.CLASSES, np.random.default_rng(5)
